@@ -48,7 +48,7 @@ def tx_rx(
     )
     sends = src.where(keep).select(*by, *SENDER_COLUMNS)
     # a segment's resends on one subflow are few, so this window stays small
-    w_next = Window.partitionBy(*by, "dsn", "tcpseq").orderBy("timestamp")
+    w_next = Window.partitionBy(*by, "dsn", "tcpseq").orderBy("timestamp", "framenumber")
     sends = sends.withColumn(
         "next_ts", F.coalesce(F.lead("timestamp").over(w_next), F.lit(INF))
     )

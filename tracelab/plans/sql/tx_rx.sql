@@ -1,7 +1,7 @@
 -- every multipath data send matched to receptions within 1 s before the next send of the same (dsn, tcpseq)
 WITH s AS (
   SELECT trace_id, framenumber, timestamp, src, srcport, dst, dstport, proto, framelen, tcpseq, tcpack, dsn, dack,
-         coalesce(lead(timestamp) OVER (PARTITION BY trace_id, dsn, tcpseq ORDER BY timestamp), 'Infinity'::DOUBLE) AS next_ts
+         coalesce(lead(timestamp) OVER (PARTITION BY trace_id, dsn, tcpseq ORDER BY timestamp, framenumber), 'Infinity'::DOUBLE) AS next_ts
   FROM sender_frames WHERE proto = 6 AND dsn IS NOT NULL AND dack IS NOT NULL AND framelen > 100),
 r AS (SELECT trace_id, dsn, src, dst, timestamp AS rx_timestamp, framenumber AS rx_framenumber
       FROM receiver_frames WHERE proto = 6 AND dsn IS NOT NULL AND dack IS NOT NULL AND framelen > 100),
