@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelab.functions.ordering import DEFAULT_ROWS_PER_BUCKET, OrderedGroups
+from tracelab.functions.ordering import DEFAULT_ROWS_PER_BUCKET, OrderedGroups, join_null_safe
 
 BY = ("trace_id",)
 TAIL_PER_MILLE = 997  # the CCDF keeps every point of the top 0.3 percent
@@ -33,8 +33,9 @@ def _group_stats(df: DataFrame, by: list[str], col: str) -> DataFrame:
 
 
 def _join_stats(df: DataFrame, stats: DataFrame, by: list[str]) -> DataFrame:
+    """Attach per-group statistics; a null group key is a group of its own."""
     if by:
-        return df.join(stats, by, "inner")
+        return join_null_safe(df, stats, by, "inner")
     return df.crossJoin(stats)  # one-row statistics of the whole input
 
 
@@ -134,8 +135,7 @@ def pdf(df: DataFrame, col: str = "latency", points: int = 250, by: Sequence[str
     grid = stats.select(
         *by, "_n", "_min", "_max", "_h", F.explode(F.sequence(F.lit(0), F.lit(points))).alias("_k")
     ).where(F.col("_min") + F.col("_k") * F.col("_h") <= F.col("_max"))
-    keys = [*by, "_k"]
-    out = grid.join(sums, keys, "left")
+    out = join_null_safe(grid, sums, [*by, "_k"], "left")
     return out.select(
         *by,
         (F.col("_min") + F.col("_k") * F.col("_h")).alias("x"),
@@ -179,7 +179,7 @@ def histogram(df: DataFrame, col: str = "latency", bins: int = 50, by: Sequence[
     counts = rows.groupBy(*by, b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     last = F.when(F.col("_w") == 0, F.lit(0)).otherwise(F.lit(bins - 1))
     grid = stats.select(*by, "_min", "_max", "_w", F.explode(F.sequence(F.lit(0), last)).alias("bin"))
-    out = grid.join(counts, [*by, "bin"], "left")
+    out = join_null_safe(grid, counts, [*by, "bin"], "left")
     hi = F.when(F.col("bin") == last, F.col("_max")).otherwise(
         F.col("_min") + (F.col("bin") + 1) * F.col("_w")
     )
@@ -252,7 +252,7 @@ def mean_quantiles(df: DataFrame, col: str = "latency", by: Sequence[str] = BY)
     by = list(by)
     q = tail_quantiles(df, MEAN_QUANTILE_EPSILONS, col, by)
     means = df.groupBy(*by).agg(F.avg(col).alias("mean_s"))
-    out = means.join(q, by, "inner") if by else means.crossJoin(q)
+    out = join_null_safe(means, q, by, "inner") if by else means.crossJoin(q)
     return out.select(
         *by, "mean_s",
         *[(F.col(f"q_{e}") * 1000.0).alias(name) for e, name in enumerate(MEAN_QUANTILE_COLUMNS)],

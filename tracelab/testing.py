@@ -61,7 +61,7 @@ def _sort_key(row, float_digits):
 
 
 def compare_frames(got: pd.DataFrame, want: pd.DataFrame, rtol: float = 1e-9, atol: float = 1e-9,
-                   float_digits: int = 9) -> list[str]:
+                   float_digits: int = 13) -> list[str]:
     """Differences between two results as a multiset of rows (empty when they agree)."""
     problems = []
     if sorted(got.columns) != sorted(want.columns):
