@@ -19,7 +19,10 @@ splits such groups into contiguous ranges of the ordering key:
 
 Groups at or below the threshold use a single bucket, so the extra tables hold
 rows of big groups only; adaptive execution broadcasts them when they are small
-and falls back to a shuffle join when they are not.
+and falls back to a shuffle join when they are not.  The input is first
+written to the checkpoint folder, so it is computed once however often the
+steps read it, and a one-row probe of its group sizes skips steps 2-4 when no
+group needs splitting.
 """
 
 from __future__ import annotations
@@ -67,6 +70,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def value_type(df: DataFrame, value: Column) -> str:
+    """Spark SQL type name of ``value`` evaluated on ``df``."""
+    return df.select(value.alias("_v")).schema["_v"].dataType.simpleString()
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -87,17 +95,24 @@ class OrderedGroups:
         rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
         splits: int = DEFAULT_SPLITS,
         _bucketed: bool = False,
+        _split: bool = True,
     ):
         self.by = list(by)
         self.key = key
         self.rows_per_bucket = rows_per_bucket
         self.splits = splits
+        self.split = _split
         self.df = df if _bucketed else self._assign_buckets(materialize(df))
 
     def _assign_buckets(self, df: DataFrame) -> DataFrame:
         by = self.by
         sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias(_N))
         big = sizes.where(F.col(_N) > self.rows_per_bucket).select(*by)
+        # a one-row probe of the materialised input: without big groups every
+        # group is one bucket and the plain windows below need no carried totals
+        self.split = len(big.limit(1).collect()) > 0
+        if not self.split:
+            return df.withColumn(BUCKET, F.lit(0)).withColumn(_SPLIT, F.lit(False))
         fractions = [i / self.splits for i in range(1, self.splits)]
         bounds = (
             join_null_safe(df, big, by, "left_semi")
@@ -119,8 +134,17 @@ class OrderedGroups:
             .drop(_BOUNDS)
         )
 
+    def _spread(self, df: DataFrame) -> DataFrame:
+        """Rows of split groups hash-partitioned by (group, bucket).
+
+        Without this, an input already partitioned by the group keys satisfies
+        the window's distribution and a split group would stay in one task.
+        """
+        return df.repartition(*self.by, BUCKET) if self.split else df
+
     def _with(self, df: DataFrame) -> "OrderedGroups":
-        return OrderedGroups(df, self.by, self.key, self.rows_per_bucket, self.splits, _bucketed=True)
+        return OrderedGroups(df, self.by, self.key, self.rows_per_bucket, self.splits, _bucketed=True,
+                             _split=self.split)
 
     def _carry(self, df: DataFrame, value: Column, agg: str, name: str) -> DataFrame:
         """Per bucket, the aggregate of ``value`` over all earlier buckets of the group.
@@ -129,6 +153,8 @@ class OrderedGroups:
         has nothing to carry, so the joined table holds rows of split groups
         only.
         """
+        if not self.split:
+            return df.withColumn(name, F.lit(None).cast(value_type(df, value)))
         fn = {"sum": F.sum, "min": F.min, "max": F.max}[agg]
         totals = (
             df.where(F.col(_SPLIT))
@@ -143,7 +169,7 @@ class OrderedGroups:
 
     def rank(self, order: Sequence, name: str) -> "OrderedGroups":
         """1-based position of each row in its group by ``order`` (row_number semantics)."""
-        df = self._carry(self.df, F.lit(1), "sum", "_ord_off")
+        df = self._spread(self._carry(self.df, F.lit(1), "sum", "_ord_off"))
         w = Window.partitionBy(*self.by, BUCKET).orderBy(*[_col(c) for c in order])
         df = df.withColumn(
             name, (F.coalesce(F.col("_ord_off"), F.lit(0)) + F.row_number().over(w)).cast("long")
@@ -167,7 +193,7 @@ class OrderedGroups:
         """
         value = _col(value)
         fn = {"sum": F.sum, "min": F.min, "max": F.max}[agg]
-        df = self._carry(self.df, value, agg, "_ord_carry")
+        df = self._spread(self._carry(self.df, value, agg, "_ord_carry"))
         if frame == "range":
             w = Window.partitionBy(*self.by, BUCKET).orderBy(F.col(self.key)).rangeBetween(
                 Window.unboundedPreceding, Window.currentRow

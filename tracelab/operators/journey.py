@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelab.functions.ordering import DEFAULT_ROWS_PER_BUCKET, OrderedGroups, join_null_safe
+from tracelab.functions.ordering import DEFAULT_ROWS_PER_BUCKET, OrderedGroups
 
 BY = ("trace_id",)
 
@@ -39,27 +39,34 @@ def _journey(
     keep = (F.col("proto") == 6) & F.col(seg).isNotNull()
     # exact repeated rows stay separate transmissions: nothing below deduplicates
     sends = src.where(keep)
-    # the job is the first send of (dst, segment): min of (timestamp, framenumber)
+    # one row per job: its first send (min of time, frame number) and its number of sends
     jobs = (
         sends.where(F.col("dst").isNotNull())
         .groupBy(*by, "dst", seg)
-        .agg(F.min(F.struct("timestamp", "framenumber")).alias("_f"))
-        .select(*by, "dst", seg, F.col("_f.timestamp").alias("_jts"), F.col("_f.framenumber").alias("_jfn"))
+        .agg(F.min(F.struct("timestamp", "framenumber")).alias("_f"), F.count(F.lit(1)).alias("_ntasks"))
+        .select(*by, "dst", seg, F.col("_f.timestamp").alias("_jts"), F.col("_f.framenumber").alias("_jfn"),
+                "_ntasks")
     )
-    jobs = OrderedGroups(jobs, by, "_jts", rows_per_bucket).rank(["_jts", "_jfn"], "jobid").frame()
-    jobs = jobs.select(*by, "dst", seg, "jobid")
-    tasks = sends.join(jobs, [*by, "dst", seg], "left")
+    # jobid, and the sends of all earlier jobs, in one pass over the jobs in send order
+    jobs = (
+        OrderedGroups(jobs, by, "_jts", rows_per_bucket)
+        .rank(["_jts", "_jfn"], "jobid")
+        .running(["_jts", "_jfn"], "_ntasks", "_before", agg="sum", exclusive=True)
+        .frame()
+        .select(*by, "dst", seg, "jobid", "_before")
+    )
+    # sends without a destination have no job; they come first in tasknum order
+    jobless = sends.where(F.col("dst").isNull()).groupBy(*by).agg(F.count(F.lit(1)).alias("_jobless"))
+    tasks = sends.join(jobs, [*by, "dst", seg], "left").join(jobless, by, "left")
     # taskid: rank by send time within the job; sends with a null dst share one group
     tasks = (
         OrderedGroups(tasks, [*by, "jobid"], "timestamp", rows_per_bucket)
         .rank(["timestamp", "framenumber"], "taskid")
         .frame()
     )
-    tasks = (
-        OrderedGroups(tasks, by, "jobid", rows_per_bucket)
-        .rank([F.col("jobid").asc_nulls_first(), "taskid"], "tasknum")
-        .frame()
-    )
+    earlier = F.coalesce(F.col("_jobless"), F.lit(0)) + F.coalesce(F.col("_before"), F.lit(0))
+    tasknum = F.when(F.col("jobid").isNull(), F.col("taskid")).otherwise(earlier + F.col("taskid"))
+    tasks = tasks.withColumn("tasknum", tasknum.cast("long"))
     rx = dst.where(keep).select(
         *by, *match, F.col("timestamp").alias("dst_timestamp"), F.col("framenumber").alias("dst_framenumber")
     )

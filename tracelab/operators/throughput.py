@@ -35,6 +35,9 @@ def _kept_receptions(
         F.floor(rel * MICROS).cast("long").alias("_us"),
         F.when(F.col("rxnum") == 1, F.lit("throughput")).otherwise(F.lit("redundant")).alias("title"),
         F.col("framelen"),
+        # (tasknum, receiver frame number) identifies a received journey row
+        F.col("tasknum").alias("_row"),
+        F.col("dst_framenumber").alias("_rx"),
     )
 
 
@@ -50,31 +53,49 @@ def throughput(
 
     For a row at u microseconds (relative to the pair's first send), y sums
     the lengths of rows of the same pair and title with u' in [u, u + W] divided
-    by W, and pktcount counts them.  The range frame runs per (pair, title,
-    W-wide time bucket): each row is copied to its own bucket and the one
-    before, so every frame is complete inside one bucket, and only home copies
-    are kept.  Buckets bound the size of every window partition by the rate of
-    one link over W seconds.
+    by W, and pktcount counts them.
+
+    With time buckets W wide, [u, u + W] covers the rest of the row's bucket b
+    and the start of bucket b + 1.  The first part is a suffix sum inside b; the
+    second is the prefix sum of b + 1 up to u + W, read off a marker row placed
+    at u + W in b + 1.  Both are cumulative windows per (pair, title, bucket),
+    so the work is linear in the rows, and a bucket holds one link's traffic of
+    W seconds however large the pair is.
     """
     by = list(by)
     width = int(round(window * MICROS))
-    rows = _kept_receptions(journey_df, start, end, by, destination)
-    home = F.floor(F.col("_us") / width).cast("long")
-    copies = rows.withColumn("_home", home).withColumn(
-        "_bucket", F.explode(F.array(F.col("_home"), F.col("_home") - 1))
+    rows = _kept_receptions(journey_df, start, end, by, destination).withColumn(
+        "_b", F.floor(F.col("_us") / width).cast("long")
+    )
+    part = [*by, "title", "_b"]
+    rows = rows.repartition(*part)
+    suffix_w = Window.partitionBy(*part).orderBy(F.col("_us").desc()).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    w = (
-        Window.partitionBy(*by, "title", "_bucket")
-        .orderBy("_us")
-        .rangeBetween(Window.currentRow, width)
+    suffix = rows.select(
+        *by, "title", "_t", "_row", "_rx",
+        F.sum("framelen").over(suffix_w).alias("_s1"),
+        F.count(F.lit(1)).over(suffix_w).alias("_c1"),
     )
-    out = copies.select(
-        *by, "title", "_t", "_home", "_bucket",
-        (F.sum("framelen").over(w) / window).alias("y"),
-        F.count(F.lit(1)).over(w).alias("pktcount"),
+    data = rows.select(*part, "_us", "framelen", F.lit(False).alias("_m"),
+                       F.lit(None).cast("long").alias("_row"), F.lit(None).cast("long").alias("_rx"))
+    markers = rows.select(*by, "title", (F.col("_b") + 1).alias("_b"), (F.col("_us") + width).alias("_us"),
+                          F.lit(0).alias("framelen"), F.lit(True).alias("_m"), "_row", "_rx")
+    prefix_w = Window.partitionBy(*part).orderBy("_us").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    prefix = (
+        data.unionByName(markers)
+        .repartition(*part)
+        .select(*by, "title", "_m", "_row", "_rx",
+                F.sum("framelen").over(prefix_w).alias("_s2"),
+                F.count(F.when(~F.col("_m"), 1)).over(prefix_w).alias("_c2"))
+        .where(F.col("_m"))
+        .drop("_m")
     )
-    return out.where(F.col("_home") == F.col("_bucket")).select(
-        *by, "title", F.col("_t").alias("x"), F.col("y").cast("double"), F.col("pktcount").cast("long")
+    out = suffix.join(prefix, [*by, "title", "_row", "_rx"], "left")
+    return out.select(
+        *by, "title", F.col("_t").alias("x"),
+        ((F.coalesce(F.col("_s1"), F.lit(0)) + F.coalesce(F.col("_s2"), F.lit(0))) / window).cast("double").alias("y"),
+        (F.col("_c1") + F.coalesce(F.col("_c2"), F.lit(0))).cast("long").alias("pktcount"),
     )
 
 
