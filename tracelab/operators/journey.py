@@ -21,12 +21,6 @@ from tracelab.functions.ordering import DEFAULT_ROWS_PER_BUCKET, OrderedGroups
 
 BY = ("trace_id",)
 
-JOURNEY_COLUMNS = [
-    "src_timestamp", "src", "srcport", "dst", "dstport", "proto", "framelen", "tcpseq", "tcpack",
-    "dsn", "dack", "jobid", "taskid", "tasknum", "src_framenumber", "dst_timestamp",
-    "dst_framenumber",
-]
-
 
 def _journey(
     src: DataFrame,

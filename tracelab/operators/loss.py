@@ -94,13 +94,6 @@ def with_roles(df: DataFrame, hosts: DataFrame, address: str = "src") -> DataFra
     return df.join(roles, F.col(address) == F.col("_addr"), "left").drop("_addr")
 
 
-LOSS_REPORT_COLUMNS = [
-    "losses", "long_losses", "short_corrections", "short_correction_pct", "long_uncorrected",
-    "short_segments", "short_first_arrivals", "short_first_arrival_pct", "long_segments",
-    "long_first_arrivals", "short_first_sends", "long_sent_short_arrived", "resent_segments",
-]
-
-
 def loss_report(txrx: DataFrame, hosts: DataFrame, src: DataFrame, by: Sequence[str] = BY,
                 min_len: int = MIN_DATA_LEN) -> DataFrame:
     """Per pair: losses per path and how often the short path repaired the long one.

@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tracelab.operators import distribution as dist
 from tracelab.operators import journey as jr
@@ -36,8 +35,8 @@ def malformed_capture_lines(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_to_tables(lines: DataFrame, out: str) -> dict[str, str]:
     """Write typed frames, tap frames, generator rows and the quarantine below ``out``.
 
-    Frame tables are partitioned by file, so a re-ingested file replaces its
-    own partition only.  Returns the paths written.
+    The quarantine keeps each rejected line with its file and line number.
+    Returns the paths written.
     """
     paths = {
         "frames": os.path.join(out, "frames"),

@@ -68,7 +68,7 @@ def _parsed_fields(tokens: Column, fields, strict_nulls: bool) -> tuple[list[Col
     cols = []
     ok_all = F.size(tokens) == len(fields)
     for i, (name, typ) in enumerate(fields):
-        tok = tokens.getItem(i)
+        tok = F.get(tokens, i)  # null past the end, so short lines never raise
         if strict_nulls:
             # every field must be present: NULL and empty tokens are malformed
             if typ == "string":
@@ -156,19 +156,29 @@ def _kind() -> Column:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every line with ``kind`` of its file and ``accepted`` by the job owning that kind."""
+    """Every line with ``kind`` of its file and ``accepted`` by the job owning that kind.
+
+    Each format's lines go through that format's parser only (a union of one
+    branch per format), which keeps the generated code of every stage small.
+    """
+    base = lines.select("file", "line_no", "line")
     tab = _tab_fields(F.col("line"))
     _, frame_ok = _frame_ok(tab, FRAME_FIELDS)
     _, tap_ok = _frame_ok(tab, TAP_FIELDS)
     _, gen_ok = _parsed_fields(_generator_tokens(F.col("line")), GENERATOR_FIELDS, strict_nulls=True)
-    kind = _kind()
-    accepted = (
-        F.when(kind == "frames", frame_ok)
-        .when(kind == "tap", tap_ok)
-        .when(kind == "generator", gen_ok)
-        .otherwise(F.lit(False))
-    )
-    return lines.select("file", "line_no", "line", kind.alias("kind"), accepted.alias("accepted"))
+    branches = [
+        (_suffix([SENDER_SUFFIX, RECEIVER_SUFFIX]), "frames", frame_ok),
+        (_suffix([TAP_SUFFIX]), "tap", tap_ok),
+        (_suffix([GENERATOR_SUFFIX]), "generator", gen_ok),
+    ]
+    known = F.lit(False)
+    out = None
+    for cond, kind, ok in branches:
+        part = base.where(cond & ~known).select("*", F.lit(kind).alias("kind"), ok.alias("accepted"))
+        out = part if out is None else out.unionByName(part)
+        known = known | cond
+    other = base.where(~known).select("*", F.lit(None).cast("string").alias("kind"), F.lit(False).alias("accepted"))
+    return out.unionByName(other)
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
