@@ -92,3 +92,64 @@ def test_tail_quantile_is_the_same_with_split_groups(spark, small_folder):
     a = dist.tail_quantiles(lat, [0.01, 0.001], by=["dst"])
     b = dist.tail_quantiles(lat, [0.01, 0.001], by=["dst"], rows_per_bucket=10)
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_following_matches_lead_on_split_groups(spark):
+    rows = _rows(seed=11)
+    # a null value in the hot group: "no next row" and "next value is null" must stay apart
+    rows.append(("hot", 30.0, 10_000, None))
+    df = spark.createDataFrame(rows, "g string, k double, fn long, v long")
+    got = OrderedGroups(df, ["g"], "k", rows_per_bucket=20, splits=16).following(["k", "fn"], "v", "nv").frame()
+    want = df.withColumn("nv", F.lead("v").over(Window.partitionBy("g").orderBy("k", "fn")))
+    cols = ["g", "k", "fn", "v", "nv"]
+    assert _sorted(got.select(*cols).collect()) == _sorted(want.select(*cols).collect())
+
+
+def _hot_segment_frames(spark, small_folder):
+    """The sf0.001 captures plus many resends and receptions of one segment.
+
+    Made up for the test: the first data frame of the first trace is sent
+    again 60 times, with tied send times, receptions for two sends in three
+    and one repeated row, so that its segment group is far above the split
+    threshold used below.
+    """
+    from tracelab.operators import loss
+
+    src, dst = T.sender_frames(spark, small_folder), T.receiver_frames(spark, small_folder)
+    keep = (F.col("proto") == 6) & F.col("dsn").isNotNull() & (F.col("framelen") > loss.MIN_DATA_LEN)
+    seed = src.where(keep).orderBy("trace_id", "timestamp", "framenumber").limit(1).collect()[0].asDict()
+    base_t, base_fn = seed["timestamp"], 10_000_000
+    extra_src, extra_dst = [], []
+    for i in range(60):
+        r = dict(seed)
+        r["framenumber"] = base_fn + i
+        r["timestamp"] = base_t + 0.001 * (i // 2)  # pairs of sends share a timestamp
+        extra_src.append(r)
+        if i % 3:
+            d = dict(r)
+            d["framenumber"] = base_fn + 1000 + i
+            d["timestamp"] = r["timestamp"] + 0.0004
+            extra_dst.append(d)
+    extra_src.append(dict(extra_src[5]))  # an exact repeated row
+    src_all = src.unionByName(spark.createDataFrame(extra_src, src.schema))
+    dst_rows = [{k: v for k, v in d.items() if k in dst.columns} for d in extra_dst]
+    dst_all = dst.unionByName(spark.createDataFrame(dst_rows, dst.schema))
+    return src_all, dst_all
+
+
+def test_tx_rx_is_the_same_with_split_segments(spark, small_folder):
+    from tracelab.operators import loss
+
+    src, dst = _hot_segment_frames(spark, small_folder)
+    plain = loss.tx_rx(src, dst)
+    split = loss.tx_rx(src, dst, rows_per_bucket=8)
+    assert _sorted(plain.collect()) == _sorted(split.collect())
+    assert plain.count() > 0
+
+
+def test_rxnum_is_the_same_with_split_jobs(spark, small_folder):
+    src, dst = _hot_segment_frames(spark, small_folder)
+    j = jr.journey(src, dst)
+    plain = jr.received_with_rxnum(j)
+    split = jr.received_with_rxnum(j, rows_per_bucket=8)
+    assert _sorted(plain.collect()) == _sorted(split.collect())

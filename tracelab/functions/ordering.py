@@ -58,6 +58,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return out.drop(*[f"_r_{k}" for k in keys])
 
 
+def has_big_group(df: DataFrame, by: Sequence[str], rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> bool:
+    """True when some group of ``by`` holds more than ``rows_per_bucket`` rows.
+
+    A map-side combined count per group and a one-row probe: operators whose
+    groups are small by nature (the copies of one segment) run a plain window
+    when this is false and split their groups only when it is true.
+    """
+    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias(_N))
+    return len(sizes.where(F.col(_N) > rows_per_bucket).limit(1).collect()) > 0
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's checkpoint folder and read it back.
 
@@ -214,6 +225,32 @@ class OrderedGroups:
         df = df.withColumn(name, combined).drop("_ord_carry")
         return self._with(df)
 
+    def following(self, order: Sequence, value, name: str) -> "OrderedGroups":
+        """``value`` of the next row of the group in ``order`` (null on the last row).
+
+        Inside a bucket this is a plain ``lead``; the last row of a bucket takes
+        the value of the first row of the next non-empty bucket, found in a
+        table of one row per bucket of the split groups.
+        """
+        value = _col(value)
+        w = Window.partitionBy(*self.by, BUCKET).orderBy(*[_col(c) for c in order])
+        if not self.split:
+            return self._with(self.df.withColumn(name, F.lead(value).over(w)))
+        firsts = (
+            self.df.where(F.col(_SPLIT))
+            .groupBy(*self.by, BUCKET)
+            .agg(F.min_by(value, F.struct(*[_col(c) for c in order])).alias("_ord_first"))
+        )
+        wb = Window.partitionBy(*self.by).orderBy(BUCKET)
+        nxt = firsts.select(*self.by, BUCKET, F.lead("_ord_first").over(wb).alias("_ord_next"))
+        df = self._spread(join_null_safe(self.df, nxt, self.by + [BUCKET], "left"))
+        # a struct tells "no next row in the bucket" apart from a null value
+        local = F.lead(F.struct(value.alias("v"))).over(w)
+        df = df.withColumn("_ord_local", local).withColumn(
+            name, F.when(F.col("_ord_local").isNull(), F.col("_ord_next")).otherwise(F.col("_ord_local.v"))
+        ).drop("_ord_local", "_ord_next")
+        return self._with(df)
+
     def frame(self) -> DataFrame:
         """The rows with the computed columns, without the bucket column."""
         return self.df.drop(BUCKET, _SPLIT)

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelab.functions.ordering import DEFAULT_ROWS_PER_BUCKET, OrderedGroups
+from tracelab.functions.ordering import DEFAULT_ROWS_PER_BUCKET, OrderedGroups, has_big_group
 
 BY = ("trace_id",)
 
@@ -158,14 +158,20 @@ def paths_time(
     return _points(rows, by)
 
 
-def received_with_rxnum(journey_df: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+def received_with_rxnum(journey_df: DataFrame, by: Sequence[str] = BY,
+                        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Received journey rows with rxnum: rank of the reception within its job.
 
     Order: reception time, then receiver frame number, then tasknum.  rxnum = 1
     is the first delivery of the segment; later ones are redundant copies.  A
-    job holds the copies of one segment, so its window stays small.
+    job holds the copies of one segment, so a plain window is the fast path;
+    when a probe finds a job above ``rows_per_bucket`` received rows, the jobs
+    are ranked in ranges of reception time instead.
     """
     by = list(by)
     rx = journey_df.where(F.col("dst_timestamp").isNotNull())
-    w = Window.partitionBy(*by, "jobid").orderBy("dst_timestamp", "dst_framenumber", "tasknum")
-    return rx.withColumn("rxnum", F.row_number().over(w))
+    order = ["dst_timestamp", "dst_framenumber", "tasknum"]
+    if has_big_group(rx, [*by, "jobid"], rows_per_bucket):
+        return OrderedGroups(rx, [*by, "jobid"], "dst_timestamp", rows_per_bucket).rank(order, "rxnum").frame()
+    w = Window.partitionBy(*by, "jobid").orderBy(*order)
+    return rx.withColumn("rxnum", F.row_number().over(w).cast("long"))

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracelab.functions.ordering import DEFAULT_ROWS_PER_BUCKET, OrderedGroups, has_big_group
+
 BY = ("trace_id",)
 INF = float("inf")
 # Receptions later than this after the send are not credited to it (seconds).
@@ -31,6 +33,7 @@ def tx_rx(
     by: Sequence[str] = BY,
     max_delay: float = MATCH_WINDOW,
     min_len: int = MIN_DATA_LEN,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Match data sends to receptions, mark losses, arrival and send order per segment.
 
@@ -47,11 +50,22 @@ def tx_rx(
         & (F.col("framelen") > min_len)
     )
     sends = src.where(keep).select(*by, *SENDER_COLUMNS)
-    # a segment's resends on one subflow are few, so this window stays small
-    w_next = Window.partitionBy(*by, "dsn", "tcpseq").orderBy("timestamp", "framenumber")
-    sends = sends.withColumn(
-        "next_ts", F.coalesce(F.lead("timestamp").over(w_next), F.lit(INF))
-    )
+    # A segment's resends are few by nature, so plain windows per segment are
+    # the fast path; a segment group above ``rows_per_bucket`` rows (e.g. the
+    # copies of a chunk ingested many times) switches every per-segment
+    # window below to range-split groups.  (dsn, tcpseq) groups and the
+    # matched rows of a dsn are no larger than its sends, so one probe decides.
+    hot = has_big_group(sends, [*by, "dsn"], rows_per_bucket)
+    if hot:
+        sends = (
+            OrderedGroups(sends, [*by, "dsn", "tcpseq"], "timestamp", rows_per_bucket)
+            .following(["timestamp", "framenumber"], "timestamp", "next_ts")
+            .frame()
+        )
+    else:
+        w_next = Window.partitionBy(*by, "dsn", "tcpseq").orderBy("timestamp", "framenumber")
+        sends = sends.withColumn("next_ts", F.lead("timestamp").over(w_next))
+    sends = sends.withColumn("next_ts", F.coalesce(F.col("next_ts"), F.lit(INF)))
     rx = dst.where(keep).select(
         *by, "dsn", "src", "dst",
         F.col("timestamp").alias("rx_timestamp"), F.col("framenumber").alias("rx_framenumber"),
@@ -74,12 +88,27 @@ def tx_rx(
         .select(*by, "timestamp", "framenumber")
     )
     single = joined.join(multi, [*by, "timestamp", "framenumber"], "left_anti")
-    seg = Window.partitionBy(*by, "dsn")
-    rx_order = F.row_number().over(seg.orderBy("rx_timestamp", "framenumber", "rx_framenumber"))
-    tx_order = F.row_number().over(seg.orderBy("timestamp", "framenumber", "rx_framenumber"))
+    rx_keys = ["rx_timestamp", "framenumber", "rx_framenumber"]
+    tx_keys = ["timestamp", "framenumber", "rx_framenumber"]
+    if hot:
+        single = (
+            OrderedGroups(single, [*by, "dsn"], "rx_timestamp", rows_per_bucket)
+            .rank(rx_keys, "rx_order")
+            .frame()
+        )
+        single = (
+            OrderedGroups(single, [*by, "dsn"], "timestamp", rows_per_bucket)
+            .rank(tx_keys, "tx_order")
+            .frame()
+        )
+    else:
+        seg = Window.partitionBy(*by, "dsn")
+        single = single.withColumn("rx_order", F.row_number().over(seg.orderBy(*rx_keys))).withColumn(
+            "tx_order", F.row_number().over(seg.orderBy(*tx_keys))
+        )
     return single.select(
         *by, *SENDER_COLUMNS, "next_ts", "rx_timestamp", "rx_framenumber",
-        rx_order.cast("int").alias("rx_order"), tx_order.cast("int").alias("tx_order"),
+        F.col("rx_order").cast("int").alias("rx_order"), F.col("tx_order").cast("int").alias("tx_order"),
         (F.col("rx_timestamp") - F.col("timestamp")).alias("latency"),
     )
 

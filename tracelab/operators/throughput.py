@@ -35,9 +35,6 @@ def _kept_receptions(
         F.floor(rel * MICROS).cast("long").alias("_us"),
         F.when(F.col("rxnum") == 1, F.lit("throughput")).otherwise(F.lit("redundant")).alias("title"),
         F.col("framelen"),
-        # (tasknum, receiver frame number) identifies a received journey row
-        F.col("tasknum").alias("_row"),
-        F.col("dst_framenumber").alias("_rx"),
     )
 
 
@@ -56,11 +53,13 @@ def throughput(
     by W, and pktcount counts them.
 
     With time buckets W wide, [u, u + W] covers the rest of the row's bucket b
-    and the start of bucket b + 1.  The first part is a suffix sum inside b; the
-    second is the prefix sum of b + 1 up to u + W, read off a marker row placed
-    at u + W in b + 1.  Both are cumulative windows per (pair, title, bucket),
-    so the work is linear in the rows, and a bucket holds one link's traffic of
-    W seconds however large the pair is.
+    and the start of bucket b + 1.  Every row is also placed in bucket b - 1 as
+    a copy at u - W, so bucket b holds its own rows and the next bucket's rows
+    shifted onto its own time axis.  The first part is then a sum over own rows
+    at or after u, the second over copies at or before u: two cumulative frames
+    of one ordering per (pair, title, bucket), computed in one shuffle without
+    a join.  The work is linear in the rows, and a bucket holds two windows'
+    worth of one link's traffic however large the pair is.
     """
     by = list(by)
     width = int(round(window * MICROS))
@@ -68,34 +67,44 @@ def throughput(
         "_b", F.floor(F.col("_us") / width).cast("long")
     )
     part = [*by, "title", "_b"]
-    rows = rows.repartition(*part)
-    suffix_w = Window.partitionBy(*part).orderBy(F.col("_us").desc()).rangeBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    suffix = rows.select(
-        *by, "title", "_t", "_row", "_rx",
-        F.sum("framelen").over(suffix_w).alias("_s1"),
-        F.count(F.lit(1)).over(suffix_w).alias("_c1"),
-    )
-    data = rows.select(*part, "_us", "framelen", F.lit(False).alias("_m"),
-                       F.lit(None).cast("long").alias("_row"), F.lit(None).cast("long").alias("_rx"))
-    markers = rows.select(*by, "title", (F.col("_b") + 1).alias("_b"), (F.col("_us") + width).alias("_us"),
-                          F.lit(0).alias("framelen"), F.lit(True).alias("_m"), "_row", "_rx")
-    prefix_w = Window.partitionBy(*part).orderBy("_us").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    prefix = (
-        data.unionByName(markers)
+    # each row also goes, shifted back by W, to the previous bucket as a copy
+    own = F.struct(F.col("_b").alias("_b"), F.col("_us").alias("_v"), F.col("framelen").alias("_len"),
+                   F.lit(False).alias("_copy"))
+    copy = F.struct((F.col("_b") - 1).alias("_b"), (F.col("_us") - width).alias("_v"),
+                    F.col("framelen").alias("_len"), F.lit(True).alias("_copy"))
+    both = (
+        rows.select(*by, "title", "_t", F.explode(F.array(own, copy)).alias("_e"))
+        .select(*by, "title", "_t", "_e.*")
         .repartition(*part)
-        .select(*by, "title", "_m", "_row", "_rx",
-                F.sum("framelen").over(prefix_w).alias("_s2"),
-                F.count(F.when(~F.col("_m"), 1)).over(prefix_w).alias("_c2"))
-        .where(F.col("_m"))
-        .drop("_m")
     )
-    out = suffix.join(prefix, [*by, "title", "_row", "_rx"], "left")
+    # [u, u + W] = own rows of the bucket at or after u (the bucket total minus
+    # those before u, on integer microseconds) + copies (rows of the next
+    # bucket at u' <= u + W) at or before u.  All frames are cumulative over
+    # one ordering or the whole bucket, so one sort serves them linearly.
+    w = Window.partitionBy(*part).orderBy("_v")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = w.rangeBetween(Window.unboundedPreceding, -1)
+    upto = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    is_copy = F.col("_copy")
+    own_len, own_one = F.when(~is_copy, F.col("_len")), F.when(~is_copy, 1)
+    copy_len, copy_one = F.when(is_copy, F.col("_len")), F.when(is_copy, 1)
+    out = both.select(
+        *by, "title", "_t", "_copy",
+        F.sum(own_len).over(whole).alias("_st"), F.count(own_one).over(whole).alias("_ct"),
+        F.sum(own_len).over(before).alias("_sb"), F.count(own_one).over(before).alias("_cb"),
+        F.sum(copy_len).over(upto).alias("_s2"), F.count(copy_one).over(upto).alias("_c2"),
+        # lengths present in the window: a window of null lengths sums to null
+        (F.count(own_len).over(whole) - F.count(own_len).over(before)
+         + F.count(copy_len).over(upto)).alias("_nl"),
+    ).where(~is_copy)
+
+    def z(c):
+        return F.coalesce(F.col(c), F.lit(0))
+
     return out.select(
         *by, "title", F.col("_t").alias("x"),
-        ((F.coalesce(F.col("_s1"), F.lit(0)) + F.coalesce(F.col("_s2"), F.lit(0))) / window).cast("double").alias("y"),
-        (F.col("_c1") + F.coalesce(F.col("_c2"), F.lit(0))).cast("long").alias("pktcount"),
+        F.when(F.col("_nl") > 0, (z("_st") - z("_sb") + z("_s2")) / window).cast("double").alias("y"),
+        (F.col("_ct") - F.col("_cb") + F.col("_c2")).cast("long").alias("pktcount"),
     )
 
 
