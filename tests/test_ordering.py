@@ -153,3 +153,10 @@ def test_rxnum_is_the_same_with_split_jobs(spark, small_folder):
     plain = jr.received_with_rxnum(j)
     split = jr.received_with_rxnum(j, rows_per_bucket=8)
     assert _sorted(plain.collect()) == _sorted(split.collect())
+
+
+def test_journey_is_the_same_with_a_split_hot_job(spark, small_folder):
+    src, dst = _hot_segment_frames(spark, small_folder)
+    plain = jr.journey(src, dst)
+    split = jr.journey(src, dst, rows_per_bucket=8)
+    assert _sorted(plain.collect()) == _sorted(split.collect())

@@ -7,7 +7,9 @@ pair in (jobid, taskid) order.  Each task is joined to the receiver frames
 with the same header, so lost tasks keep null receiver fields and a task
 received twice gives two rows.
 
-All numbering runs through ``OrderedGroups``: no window spans a whole pair.
+Numbering over a pair runs through ``OrderedGroups``, so no window spans a
+whole pair; numbering inside a job uses a plain window unless the job counts
+show a job (or a pair's jobless sends) above the split threshold.
 """
 
 from __future__ import annotations
@@ -42,22 +44,34 @@ def _journey(
                 "_ntasks")
     )
     # jobid, and the sends of all earlier jobs, in one pass over the jobs in send order
+    ordered_jobs = OrderedGroups(jobs, by, "_jts", rows_per_bucket)
+    # sends without a destination have no job; they come first in tasknum order
+    jobless = sends.where(F.col("dst").isNull()).groupBy(*by).agg(F.count(F.lit(1)).alias("_jobless"))
+    # The taskid groups are the jobs plus one jobless group per pair, and their
+    # sizes are already counted: a one-row probe of the materialised jobs and
+    # the jobless counts decides whether any of them needs splitting, without
+    # materialising the sends.
+    sizes = ordered_jobs.df.select(F.col("_ntasks").alias("_n")).unionByName(
+        jobless.select(F.col("_jobless").alias("_n"))
+    )
+    big_job = len(sizes.where(F.col("_n") > rows_per_bucket).limit(1).collect()) > 0
     jobs = (
-        OrderedGroups(jobs, by, "_jts", rows_per_bucket)
-        .rank(["_jts", "_jfn"], "jobid")
+        ordered_jobs.rank(["_jts", "_jfn"], "jobid")
         .running(["_jts", "_jfn"], "_ntasks", "_before", agg="sum", exclusive=True)
         .frame()
         .select(*by, "dst", seg, "jobid", "_before")
     )
-    # sends without a destination have no job; they come first in tasknum order
-    jobless = sends.where(F.col("dst").isNull()).groupBy(*by).agg(F.count(F.lit(1)).alias("_jobless"))
     tasks = sends.join(jobs, [*by, "dst", seg], "left").join(jobless, by, "left")
     # taskid: rank by send time within the job; sends with a null dst share one group
-    tasks = (
-        OrderedGroups(tasks, [*by, "jobid"], "timestamp", rows_per_bucket)
-        .rank(["timestamp", "framenumber"], "taskid")
-        .frame()
-    )
+    if big_job:
+        tasks = (
+            OrderedGroups(tasks, [*by, "jobid"], "timestamp", rows_per_bucket)
+            .rank(["timestamp", "framenumber"], "taskid")
+            .frame()
+        )
+    else:
+        w = Window.partitionBy(*by, "jobid").orderBy("timestamp", "framenumber")
+        tasks = tasks.withColumn("taskid", F.row_number().over(w).cast("long"))
     earlier = F.coalesce(F.col("_jobless"), F.lit(0)) + F.coalesce(F.col("_before"), F.lit(0))
     tasknum = F.when(F.col("jobid").isNull(), F.col("taskid")).otherwise(earlier + F.col("taskid"))
     tasks = tasks.withColumn("tasknum", tasknum.cast("long"))
