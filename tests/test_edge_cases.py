@@ -105,3 +105,35 @@ def test_approx_quantiles_within_rank_error(spark):
         ranks = [i + 1 for i, v in enumerate(group) if v == r.latency]
         target = -(-r.p * n // 1)
         assert r.n == n and any(abs(k - target) <= int(0.001 * n) for k in ranks)
+
+
+def test_head_of_line_delay_matches_brute_force_when_split(spark):
+    from tracelab.operators import delivery
+
+    # made-up receptions of two traces: out-of-order arrivals, a repeated row,
+    # a later duplicate, a lost segment (dsn 4), reverse acks and a UDP lookup
+    rows = [
+        frame(1, 1.00, dsn=1), frame(2, 1.30, dsn=3, src=S), frame(3, 1.10, dsn=2),
+        frame(3, 1.10, dsn=2), frame(4, 1.50, dsn=2), frame(5, 1.20, dsn=5, src=S),
+        frame(6, 1.60, dsn=6), frame(7, 1.40, dsn=7, src=S), frame(8, 1.70, dsn=None, length=0),
+        frame(9, 1.80, dsn=None, proto=17, length=None),
+    ]
+    other = [(2,) + r[1:] for r in [frame(1, 5.0, dsn=10), frame(2, 4.0, dsn=20), frame(3, 6.0, dsn=30)]]
+    dst = spark.createDataFrame(rows + other, FRAME)
+    plain = delivery.head_of_line_delay(dst).collect()
+    split = delivery.head_of_line_delay(dst, rows_per_bucket=2).collect()
+
+    first = {}
+    for r in rows + other:
+        if r[7] == 6 and r[11] is not None and r[8]:
+            first[(r[0], r[11])] = min(first.get((r[0], r[11]), r[2]), r[2])
+    want = {}
+    for (t, d), ts in first.items():
+        done = max(v for (t2, d2), v in first.items() if t2 == t and d2 <= d)
+        want[(t, d)] = (ts, done, done - ts)
+    for got in (plain, split):
+        assert {(r.trace_id, r.dsn): (r.first_rx, r.delivered, r.hol_delay) for r in got} == want
+    assert want[(1, 2)] == (1.10, 1.10, 0.0) and want[(1, 5)][2] > 0
+    summary = {r.trace_id: r for r in delivery.head_of_line_summary(delivery.head_of_line_delay(dst)).collect()}
+    assert (summary[1].segments, summary[1].blocked_segments) == (6, 2)
+    assert (summary[2].segments, summary[2].blocked_segments) == (3, 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracelab.operators import delivery
 from tracelab.operators import distribution as dist
 from tracelab.operators import journey as jr
 from tracelab.operators import loss
@@ -127,3 +128,13 @@ def loss_report_by_scheduler(spark: SparkSession, folder: str) -> DataFrame:
 def loss_per_subflow(spark: SparkSession, folder: str) -> DataFrame:
     """Per trace and sending address: sends, lost sends and loss ratio."""
     return loss.loss_per_subflow(tx_rx(spark, folder), T.testbed_hosts(spark, folder))
+
+
+def head_of_line_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """Per received multipath segment: first reception, in-order delivery time and the wait between."""
+    return delivery.head_of_line_delay(T.receiver_frames(spark, folder))
+
+
+def head_of_line_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trace: how many received segments waited for an earlier one, and how long."""
+    return delivery.head_of_line_summary(head_of_line_delay(spark, folder))
