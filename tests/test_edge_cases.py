@@ -137,3 +137,25 @@ def test_head_of_line_delay_matches_brute_force_when_split(spark):
     summary = {r.trace_id: r for r in delivery.head_of_line_summary(delivery.head_of_line_delay(dst)).collect()}
     assert (summary[1].segments, summary[1].blocked_segments) == (6, 2)
     assert (summary[2].segments, summary[2].blocked_segments) == (3, 1)
+
+
+def test_reordering_per_subflow_separates_reordering_from_resends(spark):
+    from tracelab.operators import delivery
+
+    # made-up sender capture: tcpseq 4 is sent twice on the long path
+    src = spark.createDataFrame([
+        frame(1, 1.0, tcpseq=1), frame(2, 1.0, tcpseq=2), frame(3, 1.0, tcpseq=3), frame(4, 1.0, tcpseq=4),
+        frame(5, 1.2, tcpseq=4), frame(6, 1.0, tcpseq=5),
+        frame(7, 1.0, src=S, tcpseq=10), frame(8, 1.0, src=S, tcpseq=20),
+    ], FRAME)
+    # made-up receiver capture with a repeated row, a pure ack and a UDP lookup
+    dst = spark.createDataFrame([
+        frame(1, 1.10, tcpseq=1), frame(2, 1.11, tcpseq=3), frame(3, 1.12, tcpseq=2),
+        frame(4, 1.13, tcpseq=5), frame(5, 1.30, tcpseq=4), frame(5, 1.30, tcpseq=4),
+        frame(6, 1.10, src=S, tcpseq=20), frame(7, 1.11, src=S, tcpseq=10),
+        frame(8, 1.20, src=D, dst=L, length=0, dsn=None), frame(9, 1.30, proto=17, length=None, tcpseq=None),
+    ], FRAME)
+    for rows_per_bucket in (1_000_000, 1):
+        got = {r.src: (r.receptions, r.out_of_order, r.reordered, r.retransmitted, r.max_reorder_depth)
+               for r in delivery.reordering_per_subflow(src, dst, rows_per_bucket=rows_per_bucket).collect()}
+        assert got == {L: (5, 2, 1, 1, 1), S: (2, 1, 1, 0, 10)}

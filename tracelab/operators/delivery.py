@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelab.functions.ordering import DEFAULT_ROWS_PER_BUCKET, OrderedGroups
+from tracelab.functions.ordering import DEFAULT_ROWS_PER_BUCKET, OrderedGroups, join_null_safe
 
 BY = ("trace_id",)
 
@@ -72,3 +72,58 @@ def head_of_line_summary(hol: DataFrame, by: Sequence[str] = BY) -> DataFrame:
         .withColumn("blocked_share", F.col("blocked_segments") / F.col("segments"))
         .select(*by, "segments", "blocked_segments", "blocked_share", "mean_hol_delay", "max_hol_delay")
     )
+
+
+# A TCP subflow is named by its 4-tuple.
+SUBFLOW = ("src", "srcport", "dst", "dstport")
+
+
+def _subflow_data(df: DataFrame, by: list[str]) -> DataFrame:
+    """TCP frames carrying data, reduced to the columns used, with exact repeats of a row removed."""
+    keep = (F.col("proto") == 6) & (F.col("framelen") > 0) & F.col("tcpseq").isNotNull()
+    return df.where(keep).select(*by, "framenumber", "timestamp", *SUBFLOW, "tcpseq").dropDuplicates()
+
+
+def reordering_per_subflow(
+    src: DataFrame, dst: DataFrame, by: Sequence[str] = BY, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> DataFrame:
+    """Per pair and subflow (its TCP 4-tuple): receptions that arrive behind a later sequence number.
+
+    Receptions of a subflow are taken in capture order (time, then frame
+    number).  A reception is out of order when its ``tcpseq`` is below the
+    largest ``tcpseq`` received before it on the same subflow; its depth is
+    the difference in bytes.  The sender capture tells the two causes apart:
+    a sequence number sent more than once on the subflow was retransmitted
+    (a loss or a spurious timeout), one sent once was reordered on the path
+    (or sent once and not found in the sender capture).
+    The running maximum goes through ``OrderedGroups``, so a big subflow is
+    split into time ranges.
+    """
+    by = list(by)
+    keys = [*by, *SUBFLOW]
+    received = _subflow_data(dst, by)
+    ordered = (
+        OrderedGroups(received, keys, "timestamp", rows_per_bucket)
+        .running(["timestamp", "framenumber"], "tcpseq", "prior_max", agg="max", exclusive=True)
+        .frame()
+    )
+    # sends per (subflow, tcpseq): distinct frame numbers, counted in two map-side combined steps
+    sends = (
+        _subflow_data(src, by)
+        .select(*keys, "tcpseq", "framenumber").distinct()
+        .groupBy(*keys, "tcpseq").agg(F.count(F.lit(1)).alias("sends"))
+    )
+    behind = F.col("tcpseq") < F.col("prior_max")
+    resent = F.coalesce(F.col("sends"), F.lit(1)) > 1
+    return (
+        join_null_safe(ordered, sends, [*keys, "tcpseq"], "left")
+        .groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("receptions"),
+            F.count(F.when(behind, True)).alias("out_of_order"),
+            F.count(F.when(behind & ~resent, True)).alias("reordered"),
+            F.count(F.when(behind & resent, True)).alias("retransmitted"),
+            F.max(F.when(behind & ~resent, F.col("prior_max") - F.col("tcpseq"))).alias("max_reorder_depth"),
+        )
+        .select(*keys, "receptions", "out_of_order", "reordered", "retransmitted", "max_reorder_depth")
+    )

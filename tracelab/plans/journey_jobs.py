@@ -138,3 +138,8 @@ def head_of_line_delay(spark: SparkSession, folder: str) -> DataFrame:
 def head_of_line_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per trace: how many received segments waited for an earlier one, and how long."""
     return delivery.head_of_line_summary(head_of_line_delay(spark, folder))
+
+
+def reordering_per_subflow(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trace and subflow: receptions behind a later sequence number, split into reordering and resends."""
+    return delivery.reordering_per_subflow(T.sender_frames(spark, folder), T.receiver_frames(spark, folder))
