@@ -159,3 +159,26 @@ def test_reordering_per_subflow_separates_reordering_from_resends(spark):
         got = {r.src: (r.receptions, r.out_of_order, r.reordered, r.retransmitted, r.max_reorder_depth)
                for r in delivery.reordering_per_subflow(src, dst, rows_per_bucket=rows_per_bucket).collect()}
         assert got == {L: (5, 2, 1, 1, 1), S: (2, 1, 1, 0, 10)}
+
+
+def test_latency_by_path_pair_cancels_clock_offset(spark):
+    from tracelab.operators import delivery
+
+    hosts = spark.createDataFrame([(L, "n1", "long"), (S, "n1", "short"), (D, "s0", "server")],
+                                  "address string, node string, role string")
+    # made-up captures; the receiver clock runs 0.5 s behind the sender's
+    src = spark.createDataFrame([
+        frame(1, 1.00, dsn=1), frame(2, 1.00, dsn=1, src=S, tcpseq=9), frame(2, 1.00, dsn=1, src=S, tcpseq=9),
+        frame(3, 1.10, dsn=2),                                  # long path only: no pair
+        frame(4, 1.20, dsn=3), frame(5, 1.21, dsn=3, src=S, tcpseq=10),
+        frame(6, 1.30, dsn=4), frame(7, 1.30, dsn=4, src=S, tcpseq=11),
+    ], FRAME)
+    dst = spark.createDataFrame([
+        frame(1, 0.52, dsn=1, src=S, tcpseq=9), frame(2, 0.58, dsn=1), frame(3, 0.70, dsn=1),  # later duplicate
+        frame(4, 0.65, dsn=2),
+        frame(5, 0.79, dsn=3), frame(6, 0.73, dsn=3, src=S, tcpseq=10),
+        frame(7, 0.86, dsn=4),                                  # short copy of dsn 4 lost: no pair
+    ], FRAME)
+    got = {r.dsn: (round(r.latency_long, 6), round(r.latency_short, 6), round(r.path_gap, 6), round(r.arrival_gap, 6))
+           for r in delivery.latency_by_path_pair(src, dst, hosts).collect()}
+    assert got == {1: (-0.42, -0.48, 0.06, 0.06), 3: (-0.41, -0.48, 0.07, 0.06)}

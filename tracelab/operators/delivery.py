@@ -127,3 +127,48 @@ def reordering_per_subflow(
         )
         .select(*keys, "receptions", "out_of_order", "reordered", "retransmitted", "max_reorder_depth")
     )
+
+
+def _first_per_path(df: DataFrame, hosts: DataFrame, by: list[str], prefix: str) -> DataFrame:
+    """Per (pair, dsn): first time the segment was seen on the long and on the short path.
+
+    The path is the role of the sending interface (``src``) in the host table,
+    at either end of the path.
+    """
+    keep = (F.col("proto") == 6) & (F.col("framelen") > 0) & F.col("dsn").isNotNull()
+    roles = F.broadcast(hosts.select(F.col("address").alias("_addr"), "role"))
+    tagged = df.where(keep).join(roles, F.col("src") == F.col("_addr"), "inner")
+    return tagged.groupBy(*by, "dsn").agg(
+        F.min(F.when(F.col("role") == "long", F.col("timestamp"))).alias(f"{prefix}_long"),
+        F.min(F.when(F.col("role") == "short", F.col("timestamp"))).alias(f"{prefix}_short"),
+    )
+
+
+def latency_by_path_pair(src: DataFrame, dst: DataFrame, hosts: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """Per segment sent and received on both paths: the latency on each path and the gap between them.
+
+    A redundant scheduler (or a re-injection) puts one segment on the long and
+    the short path; comparing the two copies measures the path difference
+    directly.  Each latency is first reception minus first send on that path,
+    so it carries the offset between the two clocks, but ``path_gap`` (long
+    minus short) does not: the offset cancels.  ``arrival_gap`` is the
+    difference of the two first receptions on the receiver clock alone.
+    The host table has one row per testbed interface, a fixed size, so it is
+    broadcast; both captures are reduced to one row per segment before the
+    join on the segment key.
+    """
+    by = list(by)
+    sent = _first_per_path(src, hosts, by, "tx")
+    received = _first_per_path(dst, hosts, by, "rx")
+    both = sent.join(received, [*by, "dsn"], "inner").where(
+        F.col("tx_long").isNotNull() & F.col("tx_short").isNotNull()
+        & F.col("rx_long").isNotNull() & F.col("rx_short").isNotNull()
+    )
+    long_lat = F.col("rx_long") - F.col("tx_long")
+    short_lat = F.col("rx_short") - F.col("tx_short")
+    return both.select(
+        *by, "dsn", "tx_long", "rx_long", "tx_short", "rx_short",
+        long_lat.alias("latency_long"), short_lat.alias("latency_short"),
+        (long_lat - short_lat).alias("path_gap"),
+        (F.col("rx_long") - F.col("rx_short")).alias("arrival_gap"),
+    )

@@ -143,3 +143,10 @@ def head_of_line_summary(spark: SparkSession, folder: str) -> DataFrame:
 def reordering_per_subflow(spark: SparkSession, folder: str) -> DataFrame:
     """Per trace and subflow: receptions behind a later sequence number, split into reordering and resends."""
     return delivery.reordering_per_subflow(T.sender_frames(spark, folder), T.receiver_frames(spark, folder))
+
+
+def latency_by_subflow_pair(spark: SparkSession, folder: str) -> DataFrame:
+    """Per segment carried on both paths: latency on the long and the short path and their gap."""
+    return delivery.latency_by_path_pair(
+        T.sender_frames(spark, folder), T.receiver_frames(spark, folder), T.testbed_hosts(spark, folder)
+    )
