@@ -1,13 +1,15 @@
-"""In-order delivery of multipath data at the receiver.
+"""How data reaches the receiver when one stream is spread over two paths.
 
 Multipath TCP hands data to the application in data sequence order: a segment
 that arrives early over the short path waits in the receive buffer until every
 segment before it has arrived, possibly over the long path.  The time a
 segment waits is its head-of-line delay, the cost of spreading one stream over
-paths of different delay.
+paths of different delay.  Both of its times come from the receiver capture
+alone, so the offset between the sender and receiver clocks cancels out.
 
-Both times come from the receiver capture alone, so the offset between the
-sender and receiver clocks cancels out.
+Two further views explain those waits: reordering inside each subflow (told
+apart from resends with the sender capture), and the latency gap between the
+long and the short path for segments that were carried on both.
 """
 
 from __future__ import annotations
