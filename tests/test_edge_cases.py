@@ -182,3 +182,22 @@ def test_latency_by_path_pair_cancels_clock_offset(spark):
     got = {r.dsn: (round(r.latency_long, 6), round(r.latency_short, 6), round(r.path_gap, 6), round(r.arrival_gap, 6))
            for r in delivery.latency_by_path_pair(src, dst, hosts).collect()}
     assert got == {1: (-0.42, -0.48, 0.06, 0.06), 3: (-0.41, -0.48, 0.07, 0.06)}
+
+
+def test_spurious_resends_per_subflow(spark):
+    from tracelab.operators import delivery
+
+    # made-up captures: tcpseq 1 sent once; 2 resent and both copies arrive (spurious);
+    # 3 resent after a loss (repaired); 4 resent and never received; a repeated sender row
+    src = spark.createDataFrame([
+        frame(1, 1.0, tcpseq=1), frame(2, 1.1, tcpseq=2), frame(3, 1.2, tcpseq=3), frame(4, 1.3, tcpseq=4),
+        frame(5, 1.5, tcpseq=2), frame(6, 1.6, tcpseq=3), frame(7, 1.7, tcpseq=4), frame(7, 1.7, tcpseq=4),
+        frame(8, 1.0, src=S, tcpseq=9), frame(8, 1.0, src=S, tcpseq=9),   # repeated row is not a resend
+    ], FRAME)
+    dst = spark.createDataFrame([
+        frame(1, 1.05, tcpseq=1), frame(2, 1.15, tcpseq=2), frame(3, 1.55, tcpseq=2), frame(4, 1.65, tcpseq=3),
+        frame(4, 1.65, tcpseq=3), frame(5, 1.05, src=S, tcpseq=9),
+    ], FRAME)
+    got = {(r.src, r.resent_segments, r.spurious, r.repaired, r.unrecovered)
+           for r in delivery.spurious_resends_per_subflow(src, dst).collect()}
+    assert got == {(L, 3, 1, 1, 1)}

@@ -7,9 +7,10 @@ segment waits is its head-of-line delay, the cost of spreading one stream over
 paths of different delay.  Both of its times come from the receiver capture
 alone, so the offset between the sender and receiver clocks cancels out.
 
-Two further views explain those waits: reordering inside each subflow (told
-apart from resends with the sender capture), and the latency gap between the
-long and the short path for segments that were carried on both.
+Further views explain those waits: reordering inside each subflow (told
+apart from resends with the sender capture), which resends were spurious,
+and the latency gap between the long and the short path for segments that
+were carried on both.
 """
 
 from __future__ import annotations
@@ -174,3 +175,36 @@ def latency_by_path_pair(src: DataFrame, dst: DataFrame, hosts: DataFrame, by: S
         (long_lat - short_lat).alias("path_gap"),
         (F.col("rx_long") - F.col("rx_short")).alias("arrival_gap"),
     )
+
+
+def spurious_resends_per_subflow(src: DataFrame, dst: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """Per pair and subflow: sequence numbers sent more than once, by how many copies arrived.
+
+    A sequence number resent on its subflow and received more than once was
+    resent although an earlier copy got through (spurious); received exactly
+    once, the resend repaired a loss; never received, it stayed lost.  Copies
+    are counted as distinct frame numbers, so repeated rows do not count; a
+    copy duplicated by the network counts as a reception.
+    """
+    by = list(by)
+    keys = [*by, *SUBFLOW]
+
+    def copies(df: DataFrame, name: str) -> DataFrame:
+        return (
+            _subflow_data(df, by)
+            .select(*keys, "tcpseq", "framenumber").distinct()
+            .groupBy(*keys, "tcpseq").agg(F.count(F.lit(1)).alias(name))
+        )
+
+    resent = copies(src, "sends").where(F.col("sends") > 1)
+    rx = F.coalesce(F.col("receptions"), F.lit(0))
+    return (
+        join_null_safe(resent, copies(dst, "receptions"), [*keys, "tcpseq"], "left")
+        .groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("resent_segments"),
+            F.count(F.when(rx > 1, True)).alias("spurious"),
+            F.count(F.when(rx == 1, True)).alias("repaired"),
+            F.count(F.when(rx == 0, True)).alias("unrecovered"),
+        )
+    )

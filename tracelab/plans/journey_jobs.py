@@ -150,3 +150,8 @@ def latency_by_subflow_pair(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.latency_by_path_pair(
         T.sender_frames(spark, folder), T.receiver_frames(spark, folder), T.testbed_hosts(spark, folder)
     )
+
+
+def spurious_resends_per_subflow(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trace and subflow: resent sequence numbers that were spurious, repaired a loss or stayed lost."""
+    return delivery.spurious_resends_per_subflow(T.sender_frames(spark, folder), T.receiver_frames(spark, folder))
