@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelab.llm import bpe, language_id, licenses, near_duplicates, neighbours, packing, quality, toxicity
+from tracelab.llm import bpe, language_id, licenses, lm_scoring, near_duplicates, neighbours, packing, quality, toxicity
 from tracelab.llm.common import fold, read_table
+from tracelab.session import checkpoint_root
 
 TOXIC_FROM = 0.7
 
@@ -70,3 +71,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases and labels of every document."""
     return licenses.scan(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean log score of every document's words under a model of all documents."""
+    checkpoint_root(spark)
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return lm_scoring.score(docs, docs)
