@@ -5,8 +5,8 @@ its shingles.  Cut into ``CHUNKS`` chunks, two signatures that differ in fewer
 than ``2 * CHUNKS`` places have, by the pigeonhole principle, a chunk with at most
 one difference.  Each chunk is therefore indexed once for every place it may
 differ in, by the others, and such a pair surely meets under some key.  Of pairs
-that share 85 % of their shingles, 1 in 100 lies further apart than that, and 1 in
-40,000 still misses every key; of those that share 80 %, 1 in 1,000 does.
+that share 85 % of their shingles, 1 in 8 lies further apart than that, but only 1
+in 1,000 misses every key; wide chunks keep texts that share a mere passage apart.
 
 Equal shingle sets are one node from the start.  Under each key, the nodes are
 first compared with a single one of them, which connects large groups of copies
@@ -28,9 +28,9 @@ from pyspark.sql.types import IntegerType
 from tracelab.session import checkpoint_root
 
 SHINGLE_WORDS = 5
-CHUNKS = 10
-WIDTH = 8
-# Signatures of texts that share 80 % of their shingles differ in more places than this in about 1 of 10,000 cases.
+CHUNKS = 9
+WIDTH = 10
+# Signatures of texts that share 85 % of their shingles differ in more places than this in about 1 of 100,000 cases.
 FARTHEST = 30
 SEED = 20_011
 
