@@ -60,7 +60,7 @@ def test_journey_table_rerun_replaces_one_trace(spark, small_folder):
     one = journey.select("trace_id").distinct().orderBy("trace_id").first()[0]
     # rerun for one trace only: its rows are replaced, the others stay
     table_sinks.write_partitioned(journey.where(F.col("trace_id") == one), path, ["trace_id"])
-    back = table_sinks.read_partitioned(spark, path, journey.columns)
+    back = table_sinks.read_partitioned(spark, path, journey.schema)
     assert _rows(back) == _rows(journey)
 
 

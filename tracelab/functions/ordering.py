@@ -41,8 +41,6 @@ _SPLIT = "_ord_split"
 
 # A group above this many rows is split into ranges of its ordering key.
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
-# Number of ranges a split group gets (quantile boundaries minus one).
-DEFAULT_SPLITS = 256
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -104,7 +102,7 @@ class OrderedGroups:
         by: Sequence[str],
         key: str,
         rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-        splits: int = DEFAULT_SPLITS,
+        splits: int | None = None,
         _bucketed: bool = False,
         _split: bool = True,
     ):
@@ -119,18 +117,21 @@ class OrderedGroups:
         by = self.by
         sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias(_N))
         big = sizes.where(F.col(_N) > self.rows_per_bucket).select(*by)
-        # a one-row probe of the materialised input: without big groups every
+        # the largest group of the materialised input: without big groups every
         # group is one bucket and the plain windows below need no carried totals
-        self.split = len(big.limit(1).collect()) > 0
+        largest = sizes.agg(F.max(_N)).first()[0] or 0
+        self.split = largest > self.rows_per_bucket
         if not self.split:
             return df.withColumn(BUCKET, F.lit(0)).withColumn(_SPLIT, F.lit(False))
-        fractions = [i / self.splits for i in range(1, self.splits)]
+        # twice as many ranges as the largest group needs, so that uneven ones stay in bounds
+        splits = self.splits or 2 * -(-largest // self.rows_per_bucket)
+        fractions = [i / splits for i in range(1, splits)]
         bounds = (
             join_null_safe(df, big, by, "left_semi")
             .groupBy(*by)
             .agg(
                 F.array_distinct(
-                    F.percentile_approx(self.key, fractions, 10 * self.splits)
+                    F.percentile_approx(self.key, fractions, 10 * splits)
                 ).alias(_BOUNDS)
             )
         )

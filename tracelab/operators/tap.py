@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelab.functions.ordering import DEFAULT_ROWS_PER_BUCKET, OrderedGroups, join_null_safe
@@ -40,7 +40,10 @@ def packets_in_flight(
                 F.when(F.col("cap") == SEND_PORT, F.lit(1)).otherwise(F.lit(-1)).alias("_chg"))
     )
     rows = join_null_safe(tap, firsts, [*by, "tcpseq", "cap", "timestamp", "framenumber"], "left")
-    rows = rows.withColumn("change", F.coalesce(F.col("_chg"), F.lit(0)).cast("int")).drop("_chg")
+    # a frame that was ingested twice is one sighting, so only one of its copies counts
+    copies = Window.partitionBy(*by, "tcpseq", "cap", "timestamp", "framenumber").orderBy(F.lit(0))
+    first_copy = F.row_number().over(copies) == 1
+    rows = rows.withColumn("change", F.when(first_copy & F.col("_chg").isNotNull(), F.col("_chg")).otherwise(0).cast("int")).drop("_chg")
     og = OrderedGroups(rows, by, "timestamp", rows_per_bucket)
     og = og.running(["timestamp"], "change", "inflight", agg="sum", frame="range")
     return og.frame().withColumn("inflight", F.col("inflight").cast("long"))
@@ -69,7 +72,7 @@ def tap_latency(tap: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     receive port minus first sight at the send port; null when either is missing."""
     by = list(by)
     lat = _send_receive_times(tap, by).select(*by, "tcpseq", "latency")
-    return tap.join(lat, [*by, "tcpseq"], "left")
+    return tap.join(lat, [*by, "tcpseq"], "left").select(*tap.columns, "latency")
 
 
 def tap_latency_series(

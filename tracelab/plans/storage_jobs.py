@@ -28,9 +28,12 @@ LATENCY_SCHEMA = (
 )
 
 
-def save_latency_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Multipath latency written as ordered tab-separated text and read back."""
-    path = os.path.join(work_folder(spark, "save_latency_table"), "latency")
+def save_latency_table(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Multipath latency written as ordered tab-separated text and read back.
+
+    A rerun with the same ``path`` (by default a new working folder) replaces the output.
+    """
+    path = path or os.path.join(work_folder(spark, "save_latency_table"), "latency")
     latency = lat.latency_multipath(T.sender_frames(spark, folder), T.receiver_frames(spark, folder))
     text_sinks.save_table(latency, path, order=["trace_id", "dsn"])
     return text_sinks.read_table(spark, path, LATENCY_SCHEMA)
@@ -47,12 +50,16 @@ def save_mean_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return stored
 
 
-def journey_table_write(spark: SparkSession, folder: str) -> DataFrame:
-    """The multipath journey stored as a table partitioned by trace, read back."""
-    path = os.path.join(work_folder(spark, "journey_table_write"), "journey")
+def journey_table_write(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The multipath journey stored as a table partitioned by trace, read back.
+
+    Other jobs find it at ``path`` (by default a new working folder); writing
+    there again replaces the traces that ``folder`` holds and no others.
+    """
+    path = path or os.path.join(work_folder(spark, "journey_table_write"), "journey")
     journey = jr.journey(T.sender_frames(spark, folder), T.receiver_frames(spark, folder))
     table_sinks.write_partitioned(journey, path, ["trace_id"])
-    return table_sinks.read_partitioned(spark, path, journey.columns)
+    return table_sinks.read_partitioned(spark, path, journey.schema)
 
 
 def upsert_frames(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,8 +68,8 @@ def upsert_frames(spark: SparkSession, folder: str) -> DataFrame:
     for end, frames in (("sender", T.sender_frames(spark, folder)), ("receiver", T.receiver_frames(spark, folder))):
         table_sinks.merge_new_keys(spark, frames.withColumn("end", F.lit(end)), path,
                                    keys=["end", "trace_id", "framenumber"], partition_by=["end", "trace_id"])
-    cols = ["end", *T.FRAME_COLUMNS]
-    return table_sinks.read_partitioned(spark, path, cols)
+    schema = frames.withColumn("end", F.lit(end)).select("end", *T.FRAME_COLUMNS).schema
+    return table_sinks.read_partitioned(spark, path, schema)
 
 
 def clean_trace_catalogue(spark: SparkSession, folder: str) -> DataFrame:

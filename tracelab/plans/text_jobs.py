@@ -51,10 +51,6 @@ def ingest_to_tables(lines: DataFrame, out: str) -> dict[str, str]:
     return paths
 
 
-def _paired(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return tc.paired_runs(_lines(spark, folder))
-
-
 def text_latency_report_to(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     """Per run: latency CDF points (returned and written), latency table and mean/tail text."""
     snd, rcv = tc.paired_runs(lines)
@@ -73,28 +69,46 @@ def text_latency_report(spark: SparkSession, folder: str) -> DataFrame:
     return text_latency_report_to(spark, _lines(spark, folder), work_folder(spark, "text_latency_report"))
 
 
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as a table at ``path`` and read back, so that later steps use what was stored."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _start(spark: SparkSession, folder: str, job: str) -> tuple[DataFrame, str]:
+    """The capture lines, and the output folder of ``job`` with the rejected lines in ``quarantine``."""
+    lines, out = _lines(spark, folder), work_folder(spark, job)
+    _stored(tc.malformed_lines(lines), os.path.join(out, "quarantine"))
+    return lines, out
+
+
 def text_loss_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole loss job from raw capture text: loss and repair counts per run."""
-    snd, rcv = _paired(spark, folder)
+    """Whole loss job from raw capture text: loss and repair counts per run, as stored in ``report``."""
+    lines, out = _start(spark, folder, "text_loss_report")
+    snd, rcv = tc.paired_runs(lines)
     txrx = loss.tx_rx(snd, rcv, by=["run"])
-    return loss.loss_report(txrx, T.testbed_hosts(spark, folder), snd, by=["run"])
+    return _stored(loss.loss_report(txrx, T.testbed_hosts(spark, folder), snd, by=["run"]), os.path.join(out, "report"))
 
 
 def text_rolling_throughput(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole throughput job from raw capture text: sliding-window throughput per run."""
-    snd, rcv = _paired(spark, folder)
-    journey = jr.journey(snd, rcv, by=["run"])
-    return tp.rolling_throughput(journey, 1.0, 0.1, 0.0, 600.0, by=["run"])
+    """Whole throughput job from raw capture text: sliding-window throughput per run.
+
+    Stores the journey in ``journey`` and computes the series in ``throughput`` from it.
+    """
+    lines, out = _start(spark, folder, "text_rolling_throughput")
+    journey = _stored(jr.journey(*tc.paired_runs(lines), by=["run"]), os.path.join(out, "journey"))
+    return _stored(tp.rolling_throughput(journey, 1.0, 0.1, 0.0, 600.0, by=["run"]), os.path.join(out, "throughput"))
 
 
 def tap_text_inflight(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole tap job from raw tap text: packets in flight over time per file."""
-    frames = tc.ingest_tap(_lines(spark, folder)).drop("line_no")
-    return tap.inflight_series(tap.packets_in_flight(frames, by=["file"]), by=["file"])
+    """Whole tap job from raw tap text: packets in flight over time per file, as stored in ``series``."""
+    lines, out = _start(spark, folder, "tap_text_inflight")
+    frames = tc.ingest_tap(lines).drop("line_no")
+    return _stored(tap.inflight_series(tap.packets_in_flight(frames, by=["file"]), by=["file"]), os.path.join(out, "series"))
 
 
 def generator_text_latency_cdf(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole generator job from raw logs: thinned latency CDF per log file."""
-    rows = tc.ingest_generator(_lines(spark, folder))
-    latency = lat.latency_generator(rows, wrap_midnight=True)
-    return dist.cdf(latency, "latency", 100, by=["file"])
+    """Whole generator job from raw logs: thinned latency CDF per log file, as stored in ``cdf``."""
+    lines, out = _start(spark, folder, "generator_text_latency_cdf")
+    latency = lat.latency_generator(tc.ingest_generator(lines), wrap_midnight=True)
+    return _stored(dist.cdf(latency, "latency", 100, by=["file"]), os.path.join(out, "cdf"))

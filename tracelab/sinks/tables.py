@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -18,10 +19,11 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds.
 
     Rerunning the job for one trace therefore rewrites that trace alone.
-    Rows are clustered by partition first, so each task writes few files.
+    Rows are clustered by partition first, so each task writes few files; a
+    partition too big for one task is shared by several.
     """
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -29,9 +31,9 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str]) ->
     )
 
 
-def read_partitioned(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a partitioned table with its columns in the given order."""
-    return spark.read.parquet(path).select(*columns)
+def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a partitioned table with the columns and types it was written with."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def merge_new_keys(
@@ -50,8 +52,8 @@ def merge_new_keys(
     keys = list(keys)
     new = batch.dropDuplicates(keys)
     if _exists(spark, path):
-        existing = spark.read.parquet(path).select(*keys)
+        existing = spark.read.schema(batch.schema).parquet(path).select(*keys)
         touched = new.select(*partition_by).distinct()
         existing = existing.join(touched, list(partition_by), "left_semi")
         new = new.join(existing, keys, "left_anti")
-    new.repartition(*partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    new.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)

@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracelab.functions.text import strip_blanks
+
 FRAME_COLUMNS = [
     "trace_id", "framenumber", "timestamp", "src", "srcport", "dst", "dstport",
     "proto", "framelen", "tcpseq", "tcpack", "dsn", "dack",
@@ -67,6 +69,6 @@ def schedulers(spark: SparkSession, folder: str) -> DataFrame:
     """trace_id and its normalised scheduler name, for traces that have one."""
     return (
         traces(spark, folder)
-        .select("trace_id", F.lower(F.trim(F.col("scheduler"))).alias("scheduler"))
+        .select("trace_id", F.lower(strip_blanks(F.col("scheduler"))).alias("scheduler"))
         .where(F.col("scheduler").isNotNull())
     )

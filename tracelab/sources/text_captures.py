@@ -49,7 +49,7 @@ def read_capture_files(spark: SparkSession, path: str) -> DataFrame:
     ranked per file with the distributed rank, so a huge file is not numbered
     in one task.
     """
-    lines = spark.read.text(path).select(
+    lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
