@@ -9,7 +9,7 @@ that share 85 % of their shingles, 1 in 8 lies further apart than that, but only
 in 1,000 misses every key; wide chunks keep texts that share a mere passage apart.
 
 Equal shingle sets are one node from the start.  Under each key, the nodes are
-first compared with a single one of them, which connects large groups of copies
+first compared with the most central one, which connects large groups of copies
 with few comparisons; what then still lies in different components under a
 common key is compared pair by pair.  Every link is confirmed on the full sets.
 """
@@ -170,8 +170,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
              .agg(F.min_by(F.struct("doc_id", "signature"), "doc_id").alias("first"))
              .select("fingerprint", F.col("first.doc_id").alias("node"), F.col("first.signature").alias("signature"))).checkpoint()
     keyed = nodes.select("node", F.explode(index_keys(F.col("signature"))).alias("key"))
-    hubs = keyed.groupBy("key").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").select("key", "hub")
-    met = keyed.join(hubs, "key").checkpoint()
+    shared = keyed.groupBy("key").agg(F.count("*").alias("nodes")).where("nodes > 1")
+    met = keyed.join(shared, "key").checkpoint()
+    # the text that others were copied from meets most of them; comparing with it leaves the fewest apart
+    central = met.join(met.groupBy("node").agg(F.sum("nodes").alias("meetings")), "node").groupBy("key").agg(
+        F.max_by("node", F.struct("meetings", -F.col("node"))).alias("hub"))
+    met = met.select("key", "node").join(central, "key").checkpoint()
     signatures = nodes.groupBy("node").agg(F.min("signature").alias("signature"))
 
     def close(pairs: DataFrame) -> DataFrame:
@@ -179,7 +183,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
             pairs = pairs.join(signatures.select(F.col("node").alias(side), F.col("signature").alias(f"signature_{side}")), side)
         return pairs.where(signature_distance("signature_a", "signature_b") <= FARTHEST).select("a", "b").checkpoint()
 
-    compared = close(met.where("hub < node").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
+    compared = close(met.where("hub != node").select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct())
     links = confirm(compared, docs, percent).checkpoint()
     labels = components(links)
     labelled = met.join(labels, "node", "left").select("key", "node", "hub", F.coalesce("component", "node").alias("component"))
