@@ -30,8 +30,8 @@ from tracelab.session import checkpoint_root
 SHINGLE_WORDS = 5
 CHUNKS = 9
 WIDTH = 10
-# Signatures of texts that share 85 % of their shingles differ in more places than this in about 1 of 100,000 cases.
-FARTHEST = 30
+# Signatures of texts that share 85 % of their shingles differ in more places than this in about 1 of 10,000 cases.
+FARTHEST = 27
 SEED = 20_011
 
 
@@ -167,8 +167,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     docs = docs.select("doc_id", "text")
     described = describe(docs).checkpoint()
     nodes = (described.where("fingerprint is not null and doc_id is not null").groupBy("fingerprint")
-             .agg(F.min_by(F.struct("doc_id", "signature"), "doc_id").alias("first"))
-             .select("fingerprint", F.col("first.doc_id").alias("node"), F.col("first.signature").alias("signature"))).checkpoint()
+             .agg(F.min_by(F.struct("doc_id", "signature", "n_shingles"), "doc_id").alias("first"))
+             .select("fingerprint", F.col("first.doc_id").alias("node"), F.col("first.signature").alias("signature"),
+                     F.col("first.n_shingles").alias("size"))).checkpoint()
     keyed = nodes.select("node", F.explode(index_keys(F.col("signature"))).alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("nodes")).where("nodes > 1")
     met = keyed.join(shared, "key").checkpoint()
@@ -176,21 +177,24 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     central = met.join(met.groupBy("node").agg(F.sum("nodes").alias("meetings")), "node").groupBy("key").agg(
         F.max_by("node", F.struct("meetings", -F.col("node"))).alias("hub"))
     met = met.select("key", "node").join(central, "key").checkpoint()
-    signatures = nodes.groupBy("node").agg(F.min("signature").alias("signature"))
+    signatures = nodes.groupBy("node").agg(F.min("signature").alias("signature"), F.min("size").alias("size"))
+    # sets of too different sizes cannot share enough
+    comparable = 100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")
 
     def close(pairs: DataFrame) -> DataFrame:
         for side in ("a", "b"):
-            pairs = pairs.join(signatures.select(F.col("node").alias(side), F.col("signature").alias(f"signature_{side}")), side)
-        return pairs.where(signature_distance("signature_a", "signature_b") <= FARTHEST).select("a", "b").checkpoint()
+            pairs = pairs.join(signatures.select(*[F.col(x).alias(y) for x, y in (
+                ("node", side), ("signature", f"signature_{side}"), ("size", f"size_{side}"))]), side)
+        return pairs.where(comparable).where(signature_distance("signature_a", "signature_b") <= FARTHEST).select("a", "b").checkpoint()
 
     compared = close(met.where("hub != node").select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct())
     links = confirm(compared, docs, percent).checkpoint()
     labels = components(links)
     labelled = met.join(labels, "node", "left").select("key", "node", "hub", F.coalesce("component", "node").alias("component"))
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    rest = labelled.where("node != hub").join(mixed, "key").checkpoint()
-    left, right = (rest.select("key", F.col("node").alias(x), F.col("component").alias(f"component_{x}")) for x in ("a", "b"))
-    apart = left.join(right, "key").where("a < b and component_a != component_b").select("a", "b").distinct()
+    rest = labelled.where("node != hub").join(mixed, "key").join(signatures.select("node", "size"), "node").checkpoint()
+    left, right = (rest.select("key", F.col("node").alias(x), F.col("component").alias(f"component_{x}"), F.col("size").alias(f"size_{x}")) for x in ("a", "b"))
+    apart = left.join(right, "key").where("a < b and component_a != component_b").where(comparable).select("a", "b").distinct()
     more = confirm(close(apart.join(compared, ["a", "b"], "left_anti")), docs, percent)
     labels = components(labels.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     found = nodes.join(labels, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component"))
