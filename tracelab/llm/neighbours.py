@@ -64,7 +64,8 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors / np.abs(vectors).max(1, keepdims=True), axis=1, keepdims=True) / np.abs(vectors).max(1, keepdims=True)
+    scaled = vectors / np.abs(vectors).max(1, keepdims=True)  # so that no square overflows or vanishes
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
 def cosine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
