@@ -155,7 +155,9 @@ def test_a_long_conversation_comes_in_parts(spark, monkeypatch):
     assert (whole.n_turns, whole.loss_chars) == (300, 15000)
 
 
-def test_near_duplicates_equal_brute_force(docs):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 2])
+def test_near_duplicates_equal_brute_force(docs, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     texts = []
     for i in range(60):
         base = words(120, i, 5000)

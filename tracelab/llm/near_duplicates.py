@@ -10,8 +10,10 @@ in 1,000 misses every key; wide chunks keep texts that share a mere passage apar
 
 Equal shingle sets are one node from the start.  Under each key, the nodes are
 first compared with the most central one, which connects large groups of copies
-with few comparisons; what then still lies in different components under a
-common key is compared pair by pair.  Every link is confirmed on the full sets.
+with few comparisons.  What then still lies in different components under a
+common key is compared in blocks of bounded size.  A block gives each close pair
+once, and only if the shingles that others have too are enough for a link, so that
+large groups of edited copies give few pairs.  Links are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +35,8 @@ CHUNKS = 9
 WIDTH = 10
 # Signatures of texts that share 85 % of their shingles differ in more places than this in about 1 of 100,000 cases.
 FARTHEST = 30
+# Nodes of one key that are compared with as many others in one go.
+BLOCK = 500
 SEED = 20_011
 
 
@@ -107,18 +112,21 @@ def signature_distance(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((left != right).sum(1).astype(np.int32))
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The distinct ``pairs`` (a, b) whose shingle sets share ``percent`` of their union or more."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows (doc_id, shingles) for the ids of ``docs`` that ``wanted`` (doc_id) has."""
+    @F.pandas_udf("array<long>")
+    def hashes(text: pd.Series) -> pd.Series:
+        return text.map(lambda x: shingles(x).view(np.int64))
 
-    @F.pandas_udf("binary")
-    def shingle_set(text: pd.Series) -> pd.Series:
-        return text.map(lambda x: shingles(x).tobytes())
+    texts = docs.join(wanted.distinct(), "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
+    return texts.select("doc_id", hashes("text").alias("shingles")).checkpoint()
 
+
+def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose shingle ``sets`` share ``percent`` of their union or more."""
     @F.pandas_udf("boolean")
     def alike(a: pd.Series, b: pd.Series) -> pd.Series:
-        def one(x: bytes, y: bytes) -> bool:
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+        def one(x: np.ndarray, y: np.ndarray) -> bool:
             if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
                 return False
             shared = len(np.intersect1d(x, y, assume_unique=True))
@@ -126,12 +134,41 @@ def confirm(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 
         return pd.Series([one(x, y) for x, y in zip(a, b)], dtype=bool)
 
-    sets = (docs.join(wanted, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("text").alias("text"))
-            .select("doc_id", shingle_set("text").alias("shingles")).checkpoint())
     sides = [sets.select(F.col("doc_id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in ("a", "b")]
     return pairs.join(sides[1], "b").join(sides[0], "a").where(alike("set_a", "set_b")).select("a", "b")
 
 
+def close_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes that share a key, lie in different components and may be linked.
+
+    ``rows`` has key, slot (the key's place in ``index_keys``), nodes (how many the
+    key has), node, component, signature, n_shingles and n_common, the number of
+    shingles that any other node has too.  Each pair comes once, under its first key.
+    """
+    kind = rows.schema["node"].dataType.simpleString()
+    blocks = F.ceil(F.col("nodes") / BLOCK).cast("int")
+    placed = rows.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    placed = placed.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        block = table["block"].to_numpy()
+        low, high = table["low"][0].as_py(), table["high"][0].as_py()
+        chunk, place = divmod(table["slot"][0].as_py(), WIDTH)
+        signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, CHUNKS, WIDTH)
+        left, right = np.flatnonzero(block == low)[:, None], np.flatnonzero(block == high)[None]
+        node, component, n, common = (table[x].to_numpy() for x in ("node", "component", "n_shingles", "n_common"))
+        may = (component[left] != component[right]) & ((low < high) | (node[left] < node[right]))
+        may &= (100 + percent) * np.minimum(common[left], common[right]) >= percent * (n[left] + n[right])
+        i, j = (x.ravel()[y] for x, y in zip((left, right), np.nonzero(may)))
+        apart = (signatures[i] != signatures[j]).sum(2)
+        first = (apart[:, :chunk] > 1).all(1) & ((apart[:, chunk] == 1) | (place == 0))
+        chosen = first & (apart.sum(1) <= FARTHEST)
+        i, j = node[i[chosen]], node[j[chosen]]
+        return pa.table({"a": np.minimum(i, j), "b": np.maximum(i, j)})
+
+    return placed.groupBy("key", "slot", "low", "high").applyInArrow(compare, f"a {kind}, b {kind}")
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) of every node of ``edges`` (a, b): the smallest node it can reach.
 
@@ -169,13 +206,13 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     nodes = (described.where("fingerprint is not null and doc_id is not null").groupBy("fingerprint")
              .agg(F.min_by(F.struct("doc_id", "signature"), "doc_id").alias("first"))
              .select("fingerprint", F.col("first.doc_id").alias("node"), F.col("first.signature").alias("signature"))).checkpoint()
-    keyed = nodes.select("node", F.explode(index_keys(F.col("signature"))).alias("key"))
+    keyed = nodes.select("node", F.posexplode(index_keys(F.col("signature"))).alias("slot", "key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("nodes")).where("nodes > 1")
     met = keyed.join(shared, "key").checkpoint()
     # the text that others were copied from meets most of them; comparing with it leaves the fewest apart
     central = met.join(met.groupBy("node").agg(F.sum("nodes").alias("meetings")), "node").groupBy("key").agg(
         F.max_by("node", F.struct("meetings", -F.col("node"))).alias("hub"))
-    met = met.select("key", "node").join(central, "key").checkpoint()
+    met = met.join(central, "key").checkpoint()
     signatures = nodes.groupBy("node").agg(F.min("signature").alias("signature"))
 
     def close(pairs: DataFrame) -> DataFrame:
@@ -184,14 +221,18 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
         return pairs.where(signature_distance("signature_a", "signature_b") <= FARTHEST).select("a", "b").checkpoint()
 
     compared = close(met.where("hub != node").select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct())
-    links = confirm(compared, docs, percent).checkpoint()
+    links = confirm(compared, shingle_sets(docs, compared.select(F.explode(F.array("a", "b")).alias("doc_id"))), percent).checkpoint()
     labels = components(links)
-    labelled = met.join(labels, "node", "left").select("key", "node", "hub", F.coalesce("component", "node").alias("component"))
+    labelled = met.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
     rest = labelled.where("node != hub").join(mixed, "key").checkpoint()
-    left, right = (rest.select("key", F.col("node").alias(x), F.col("component").alias(f"component_{x}")) for x in ("a", "b"))
-    apart = left.join(right, "key").where("a < b and component_a != component_b").select("a", "b").distinct()
-    more = confirm(close(apart.join(compared, ["a", "b"], "left_anti")), docs, percent)
+    sets = shingle_sets(docs, rest.select(F.col("node").alias("doc_id")))
+    alone = (sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+             .agg(F.count("*").alias("n"), F.min("doc_id").alias("node")).where("n = 1").groupBy("node").agg(F.count("*").alias("alone")))
+    detail = sets.select(F.col("doc_id").alias("node"), F.size("shingles").alias("n_shingles")).join(alone, "node", "left").select(
+        "node", "n_shingles", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("n_common"))
+    apart = close_pairs(rest.join(detail, "node").join(signatures, "node"), percent)
+    more = confirm(apart.join(compared, ["a", "b"], "left_anti"), sets, percent)
     labels = components(labels.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
     found = nodes.join(labels, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component"))
     return (described.join(found, "fingerprint", "left")
