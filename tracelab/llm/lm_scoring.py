@@ -26,19 +26,25 @@ def score(docs: DataFrame, corpus: DataFrame, least_pairs: int = LEAST_PAIRS) ->
     as seen once.  Rows that share an id are one document; null and empty texts
     have 0 words and a null score.
     """
+    def hashed(texts: DataFrame) -> DataFrame:
+        found = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"\S+"), F.lit(0))
+        start = F.array(F.lit(0).cast("long"))
+        return texts.select("doc_id", F.concat(start, F.transform(found, lambda x: F.xxhash64(x))).alias("words"))
+
     def pairs(texts: DataFrame) -> DataFrame:
-        words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"\S+"), F.lit(0))
-        hashed = texts.select("doc_id", F.transform(words, lambda x: F.xxhash64(x)).alias("words"))
-        before = F.slice(F.concat(F.array(F.lit(0).cast("long")), "words"), 1, F.size("words"))
-        both = F.arrays_zip(before.alias("before"), F.col("words").alias("word"))
-        return hashed.select("doc_id", F.inline(both))
-
-    seen = pairs(corpus).groupBy("before", "word").agg(F.count("*").alias("n")).checkpoint()
-    words = seen.groupBy("word").agg(F.sum("n").alias("n"))
-    total = words.agg(F.sum("n")).first()[0] or 1
-    contexts = seen.groupBy("before").agg(F.sum("n").alias("context_n"))
-    known = seen.where(F.col("n") >= least_pairs).join(contexts, "before").select(
-        "before", "word", F.log(F.col("n") / F.col("context_n")).alias("pair_score"))
+        count = F.size("words") - 1
+        both = F.arrays_zip(F.slice("words", 1, count).alias("before"), F.slice("words", 2, count).alias("word"))
+        return hashed(texts).select("doc_id", F.inline(both))
+
+    # how often each word comes, and how often another one follows it; the start of a text is word 0
+    followed = F.transform("words", lambda x, i: F.struct(x.alias("word"), (i < F.size("words") - 1).alias("followed")))
+    vocabulary = hashed(corpus).select(F.inline(followed)).groupBy("word").agg(
+        F.count("*").alias("n"), F.count_if("followed").alias("context_n")).checkpoint()
+    total = vocabulary.agg(F.sum("context_n")).first()[0] or 1
+    contexts = vocabulary.select(F.col("word").alias("before"), "context_n")
+    words = vocabulary.select("word", "n")
+    seen = pairs(corpus).groupBy("before", "word").agg(F.count("*").alias("n")).where(F.col("n") >= least_pairs)
+    known = seen.join(contexts, "before").select("before", "word", F.log(F.col("n") / F.col("context_n")).alias("pair_score"))
     asked = pairs(docs).join(known, ["before", "word"], "left")
     # one row per document and word is enough for the words that back off
     summed = asked.groupBy("doc_id", F.when(F.col("pair_score").isNull(), F.col("word")).alias("word")).agg(
