@@ -42,14 +42,14 @@ def score(docs: DataFrame, corpus: DataFrame, least_pairs: int = LEAST_PAIRS) ->
         F.count("*").alias("n"), F.count_if("followed").alias("context_n")).checkpoint()
     total = vocabulary.agg(F.sum("context_n")).first()[0] or 1
     contexts = vocabulary.select(F.col("word").alias("before"), "context_n")
-    words = vocabulary.select("word", "n")
+    words = vocabulary.select("word", F.col("n").alias("word_n"))
     seen = pairs(corpus).groupBy("before", "word").agg(F.count("*").alias("n")).where(F.col("n") >= least_pairs)
     known = seen.join(contexts, "before").select("before", "word", F.log(F.col("n") / F.col("context_n")).alias("pair_score"))
     asked = pairs(docs).join(known, ["before", "word"], "left")
     # one row per document and word is enough for the words that back off
     summed = asked.groupBy("doc_id", F.when(F.col("pair_score").isNull(), F.col("word")).alias("word")).agg(
         F.count("*").alias("n_words"), F.sum("pair_score").alias("pair_score"))
-    alone = F.log(F.coalesce(words["n"], F.lit(1)) / total) + math.log(BACKOFF)
+    alone = F.log(F.coalesce("word_n", F.lit(1)) / total) + math.log(BACKOFF)
     value = F.coalesce("pair_score", F.col("n_words") * alone)
     scored = summed.join(words, "word", "left").groupBy("doc_id").agg(
         F.sum("n_words").alias("n_words"), F.sum(value).alias("total"))
