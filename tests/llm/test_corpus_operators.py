@@ -179,6 +179,19 @@ def test_near_duplicates_equal_brute_force(docs, monkeypatch, block):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+def test_signatures_within_the_farthest_distance_share_a_key(spark):
+    chunks, width = near_duplicates.CHUNKS, near_duplicates.WIDTH
+    spread = [chunk * width + place for place in range(width) for chunk in range(chunks)]  # differences as far apart as can be
+    pairs = []
+    for n in range(near_duplicates.FARTHEST + 1):
+        other = bytearray(chunks * width)
+        for place in spread[:n]:
+            other[place] = 1
+        pairs.append((n, bytearray(chunks * width), other))
+    keys = [near_duplicates.index_keys(F.col(x)) for x in ("a", "b")]
+    assert spark.createDataFrame(pairs, "n int, a binary, b binary").where(~F.arrays_overlap(*keys)).count() == 0
+
+
 def test_language_model_scores_equal_plain_ones(docs):
     texts = ["a b a b c", "a b d", "", None, "e"]
     got = result(lm_scoring.score(docs(list(enumerate(texts))), docs(list(enumerate(texts)))))

@@ -4,9 +4,9 @@ A document's signature holds the low byte of ``CHUNKS * WIDTH`` minimum hashes o
 its shingles.  Cut into ``CHUNKS`` chunks, two signatures that differ in fewer
 than ``2 * CHUNKS`` places have, by the pigeonhole principle, a chunk with at most
 one difference.  Each chunk is therefore indexed once for every place it may
-differ in, by the others, and such a pair surely meets under some key.  Of pairs
-that share 85 % of their shingles, 1 in 8 lies further apart than that, but only 1
-in 1,000 misses every key; wide chunks keep texts that share a mere passage apart.
+differ in, by the others, and such a pair surely meets under some key.  That covers
+every distance up to ``FARTHEST``, beyond which pairs are not compared: 1 in 30,000 of
+those that share 80 % of their shingles, 1 in 20 million of those that share 85 %.
 
 Equal shingle sets are one node from the start.  Under each key, the nodes are
 first compared with the most central one, which connects large groups of copies
@@ -31,10 +31,10 @@ from pyspark.sql.types import IntegerType
 from tracelab.session import checkpoint_root
 
 SHINGLE_WORDS = 5
-CHUNKS = 9
-WIDTH = 10
-# Signatures of texts that share 85 % of their shingles differ in more places than this in about 1 of 100,000 cases.
-FARTHEST = 30
+CHUNKS = 16
+WIDTH = 5
+# The most places in which two signatures may differ and surely have a common key.
+FARTHEST = 2 * CHUNKS - 1
 # Nodes of one key that are compared with as many others in one go.
 BLOCK = 500
 SEED = 20_011
