@@ -121,6 +121,17 @@ def test_quality_counts_equal_plain_ones(spark, docs):
         assert r.kept == (len(found) >= 50 and 2 * len(covered) <= len(found))  # all weights are 0 here
 
 
+@pytest.mark.parametrize("n", [400, 4000])
+def test_quality_rejects_words_full_of_symbols_at_any_size(docs, n):
+    # made-up texts of common phrases; every fiftieth has symbols after each word
+    phrases = [words(5, i, n) for i in range(n)]
+    texts = [[word for phrase in random.Random(i).choices(phrases, k=40) for word in phrase] for i in range(n)]
+    rows = docs([(i, " ".join(word + "&&&" * (i % 50 == 0) for word in text)) for i, text in enumerate(texts)])
+    weights = quality.bucket_weights(rows, rows.where("doc_id % 2 = 1"))
+    got = quality.assess(rows.select("doc_id", "text"), weights).where("not base_failed")
+    assert got.where("kept = (doc_id % 50 = 0)").count() == 0
+
+
 def test_license_places_and_labels(docs):
     rows = docs([(1, "MIT License, mit-license MIT license"), (2, None), (3, "Licensed under the Apache License, Version 2.0."),
                  (4, "cc by cc by"), (5, "summit license"), (6, "mit einem Wort")])

@@ -1,20 +1,24 @@
 """Document quality: counting rules, then a hashed n-gram likelihood ratio.
 
-Words and word pairs are hashed into a fixed number of buckets.  A text scores
-the mean log ratio of its buckets' frequency in trusted documents to that in the
-whole corpus; texts made of what trusted documents lack fall far below zero.
+Words and word pairs are hashed into buckets, whose number follows that of the
+trusted ones: in too few, junk shares its buckets with ordinary words and passes;
+in too many, ordinary words that trusted documents happen to lack count as junk.
+A text scores the mean log ratio of its buckets' frequency in trusted documents to
+that in the whole corpus; texts made of what trusted documents lack fall far below
+zero.
 Everything is a Spark expression on the row: texts are never shuffled, and only
 the bucket counts leave the tasks.
 """
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 1 << 14
+# Words and word pairs of trusted documents, repeated ones included, for each bucket.
+TRUSTED_PER_BUCKET = 10
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 # Mean log ratio from which a text is kept.
@@ -36,8 +40,8 @@ def with_hashes(docs: DataFrame, text: str) -> DataFrame:
     return docs.withColumn("two", _extended(F.col("one"), F.col("one"), 1))
 
 
-def bucket(hashed: Column) -> Column:
-    return F.pmod(hashed, F.lit(BUCKETS)).cast("int")
+def bucket(hashed: Column, buckets: int) -> Column:
+    return F.pmod(hashed, F.lit(buckets)).cast("int")
 
 
 def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -72,33 +76,41 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.withColumn("n_repeat_words", covered).drop("words", "lines", "windows", "placed")
 
 
-def bucket_weights(corpus: DataFrame, trusted: DataFrame, text: str = "text") -> list[float]:
+def bucket_weights(corpus: DataFrame, trusted: DataFrame, text: str = "text") -> np.ndarray:
     """Log ratio of each bucket's frequency in ``trusted`` to that in ``corpus``, both counted whole.
 
-    One is added to every count.  Without a trusted text all weights are 0.
+    One is added to every count.  Without a trusted text there is one bucket, of weight 0.
     """
-    def counts(docs: DataFrame) -> dict[int, int]:
-        hashed = with_hashes(docs.select(text), text).select(F.explode(F.concat("one", "two")).alias("hash"))
-        return {r["bucket"]: r["n"] for r in hashed.groupBy(bucket(F.col("hash")).alias("bucket")).agg(F.count("*").alias("n")).collect()}
+    hashed = [with_hashes(docs.select(text), text) for docs in (trusted, corpus)]
+    size = hashed[0].agg(F.sum(F.greatest(2 * F.size("words") - 1, F.lit(0)))).first()[0]
+    if not size:
+        return np.zeros(1, np.float32)
+    buckets = max(1, size // TRUSTED_PER_BUCKET)
+
+    def frequency(docs: DataFrame) -> np.ndarray:
+        found = docs.select(F.explode(F.concat("one", "two")).alias("hash")).groupBy(bucket(F.col("hash"), buckets).alias("bucket"))
+        table = found.agg(F.count("*").alias("n")).toArrow()
+        counts = np.ones(buckets)
+        counts[table["bucket"].to_numpy()] += table["n"].to_numpy()
+        return counts / counts.sum()
 
-    target, raw = counts(trusted), counts(corpus)
-    if not target:
-        return [0.0] * BUCKETS
-    scale = math.log((sum(raw.values()) + BUCKETS) / (sum(target.values()) + BUCKETS))
-    return [math.log((target.get(i, 0) + 1) / (raw.get(i, 0) + 1)) + scale for i in range(BUCKETS)]
+    target, raw = map(frequency, hashed)
+    return np.log(target / raw).astype(np.float32)
 
 
-def assess(docs: DataFrame, weights: list[float], text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+def assess(docs: DataFrame, weights: np.ndarray, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with the rule counts, ``base_failed``, ``likelihood_ratio`` and ``kept``.
 
     A text fails the rules with fewer than 50 words or with more than half of
     them in repeated windows; the others are kept if their ratio reaches
     ``threshold``.
     """
-    table = F.split(F.lit(",".join(f"{x:.6g}" for x in weights)), ",").cast("array<double>")
-    docs = with_counts(docs, text)
-    total = sum((F.aggregate(x, F.lit(0.0), lambda done, h: done + F.get(table, bucket(h))) for x in ("one", "two")), F.lit(0.0))
-    docs = docs.withColumn("likelihood_ratio", total / F.greatest(F.lit(1), 2 * F.size("one") - 1)).drop("one", "two")
+    # A subquery is evaluated once and read in place; as a literal, a large table would be written out with every plan.
+    table = docs.sparkSession.createDataFrame(pa.table({"weights": pa.array([weights], pa.list_(pa.float32()))}))
+    docs = with_counts(docs, text).select("*", table.scalar().alias("weights"))
+    weight = lambda h: F.get("weights", bucket(h, len(weights)))
+    total = F.aggregate(F.concat("one", "two"), F.lit(0.0), lambda done, h: done + weight(h))
+    docs = docs.withColumn("likelihood_ratio", total / F.greatest(F.lit(1), 2 * F.size("one") - 1)).drop("one", "two", "weights")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     # The always true row id keeps a filter on the verdict above it; pushed down, it would repeat every step at each use.
     computed = F.monotonically_increasing_id() >= 0
