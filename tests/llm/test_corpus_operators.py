@@ -203,6 +203,15 @@ def test_signatures_within_the_farthest_distance_share_a_key(spark):
     assert spark.createDataFrame(pairs, "n int, a binary, b binary").where(~F.arrays_overlap(*keys)).count() == 0
 
 
+def test_the_pipeline_keeps_one_of_texts_that_share_four_fifths(spark, docs):
+    import corpus_pipeline
+
+    text = words(300, 1, 5000)
+    edited = [f"new{i}" if i % 50 == 25 else word for i, word in enumerate(text)]  # 266 of 326 shingles in common
+    kept = corpus_pipeline.keep_distinct(spark, docs([(1, " ".join(text)), (2, " ".join(edited)), (3, " ".join(words(300, 2, 5000)))]), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
 def test_language_model_scores_equal_plain_ones(docs):
     texts = ["a b a b c", "a b d", "", None, "e"]
     got = result(lm_scoring.score(docs(list(enumerate(texts))), docs(list(enumerate(texts)))))
