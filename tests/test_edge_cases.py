@@ -121,7 +121,7 @@ def test_head_of_line_delay_matches_brute_force_when_split(spark):
     other = [(2,) + r[1:] for r in [frame(1, 5.0, dsn=10), frame(2, 4.0, dsn=20), frame(3, 6.0, dsn=30)]]
     dst = spark.createDataFrame(rows + other, FRAME)
     plain = delivery.head_of_line_delay(dst).collect()
-    split = delivery.head_of_line_delay(dst, rows_per_bucket=2).collect()
+    split = delivery.head_of_line_delay(dst, ranges=5).collect()
 
     first = {}
     for r in rows + other:
@@ -155,9 +155,9 @@ def test_reordering_per_subflow_separates_reordering_from_resends(spark):
         frame(6, 1.10, src=S, tcpseq=20), frame(7, 1.11, src=S, tcpseq=10),
         frame(8, 1.20, src=D, dst=L, length=0, dsn=None), frame(9, 1.30, proto=17, length=None, tcpseq=None),
     ], FRAME)
-    for rows_per_bucket in (1_000_000, 1):
+    for ranges in (None, 7):
         got = {r.src: (r.receptions, r.out_of_order, r.reordered, r.retransmitted, r.max_reorder_depth)
-               for r in delivery.reordering_per_subflow(src, dst, rows_per_bucket=rows_per_bucket).collect()}
+               for r in delivery.reordering_per_subflow(src, dst, ranges=ranges).collect()}
         assert got == {L: (5, 2, 1, 1, 1), S: (2, 1, 1, 0, 10)}
 
 

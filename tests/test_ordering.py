@@ -28,7 +28,7 @@ def _rows(n=400, seed=7):
 
 def test_rank_and_running_match_plain_windows(spark):
     df = spark.createDataFrame(_rows(), "g string, k double, fn long, v long")
-    og = OrderedGroups(df, ["g"], "k", rows_per_bucket=20, splits=16)
+    og = OrderedGroups(df, ["g"], "k", ranges=16)
     og = og.rank(["k", "fn"], "r")
     og = og.running(["k", "fn"], "v", "rs", agg="sum")
     og = og.running(["k"], "v", "rr", agg="sum", frame="range")
@@ -48,6 +48,16 @@ def test_rank_and_running_match_plain_windows(spark):
     assert got.where(F.col("g") == "hot").count() > 20
 
 
+def test_one_group_is_dealt_into_even_ranges(spark):
+    from tracelab.functions.ordering import RANGE
+
+    df = spark.range(50_000).select(F.lit("only").alias("g"), F.rand(3).alias("k"), "id")
+    dealt = OrderedGroups(df, ["g"], "k", ranges=10)
+    sizes = [r["count"] for r in dealt.df.groupBy(RANGE).count().collect()]
+    assert len(sizes) == 10 and max(sizes) < 2 * 50_000 / 10
+    assert dealt.rank(["k"], "r").frame().agg(F.count_distinct("r"), F.min("r"), F.max("r")).first() == (50_000, 1, 50_000)
+
+
 def _walk(values, points=100, complementary=False):
     xs = sorted(values)
     n = len(xs)
@@ -71,7 +81,7 @@ def test_thinned_curves_match_the_sequential_walk_on_split_groups(spark):
     rows += [("t2", float(v)) for v in range(50)] + [("t3", 5.0)] * 7
     df = spark.createDataFrame(rows, "trace_id string, latency double")
     for comp in (False, True):
-        got = dist.thinned_curve(df, "latency", 20, ["trace_id"], comp, rows_per_bucket=100).collect()
+        got = dist.thinned_curve(df, "latency", 20, ["trace_id"], comp, ranges=30).collect()
         for t in ("t1", "t2", "t3"):
             mine = sorted((r.x, r.y) for r in got if r.trace_id == t)
             want = sorted(_walk([v for g, v in rows if g == t], 20, comp))
@@ -81,7 +91,7 @@ def test_thinned_curves_match_the_sequential_walk_on_split_groups(spark):
 def test_journey_is_the_same_with_split_groups(spark, small_folder):
     src, dst = T.sender_frames(spark, small_folder), T.receiver_frames(spark, small_folder)
     plain = jr.journey(src, dst)
-    split = jr.journey(src, dst, rows_per_bucket=25)
+    split = jr.journey(src, dst, ranges=40)
     assert _sorted(plain.collect()) == _sorted(split.collect())
 
 
@@ -90,7 +100,7 @@ def test_tail_quantile_is_the_same_with_split_groups(spark, small_folder):
 
     lat = latency_jobs.latency_multipath(spark, small_folder)
     a = dist.tail_quantiles(lat, [0.01, 0.001], by=["dst"])
-    b = dist.tail_quantiles(lat, [0.01, 0.001], by=["dst"], rows_per_bucket=10)
+    b = dist.tail_quantiles(lat, [0.01, 0.001], by=["dst"], ranges=20)
     assert sorted(a.collect()) == sorted(b.collect())
 
 
@@ -99,7 +109,7 @@ def test_following_matches_lead_on_split_groups(spark):
     # a null value in the hot group: "no next row" and "next value is null" must stay apart
     rows.append(("hot", 30.0, 10_000, None))
     df = spark.createDataFrame(rows, "g string, k double, fn long, v long")
-    got = OrderedGroups(df, ["g"], "k", rows_per_bucket=20, splits=16).following(["k", "fn"], "v", "nv").frame()
+    got = OrderedGroups(df, ["g"], "k", ranges=16).following(["k", "fn"], "v", "nv").frame()
     want = df.withColumn("nv", F.lead("v").over(Window.partitionBy("g").orderBy("k", "fn")))
     cols = ["g", "k", "fn", "v", "nv"]
     assert _sorted(got.select(*cols).collect()) == _sorted(want.select(*cols).collect())
@@ -142,7 +152,7 @@ def test_tx_rx_is_the_same_with_split_segments(spark, small_folder):
 
     src, dst = _hot_segment_frames(spark, small_folder)
     plain = loss.tx_rx(src, dst)
-    split = loss.tx_rx(src, dst, rows_per_bucket=8)
+    split = loss.tx_rx(src, dst, ranges=40)
     assert _sorted(plain.collect()) == _sorted(split.collect())
     assert plain.count() > 0
 
@@ -151,12 +161,12 @@ def test_rxnum_is_the_same_with_split_jobs(spark, small_folder):
     src, dst = _hot_segment_frames(spark, small_folder)
     j = jr.journey(src, dst)
     plain = jr.received_with_rxnum(j)
-    split = jr.received_with_rxnum(j, rows_per_bucket=8)
+    split = jr.received_with_rxnum(j, ranges=40)
     assert _sorted(plain.collect()) == _sorted(split.collect())
 
 
 def test_journey_is_the_same_with_a_split_hot_job(spark, small_folder):
     src, dst = _hot_segment_frames(spark, small_folder)
     plain = jr.journey(src, dst)
-    split = jr.journey(src, dst, rows_per_bucket=8)
+    split = jr.journey(src, dst, ranges=40)
     assert _sorted(plain.collect()) == _sorted(split.collect())

@@ -4,25 +4,18 @@ A capture analysis ranks rows inside a trace (jobs by send time, packets by
 sequence number, latencies for a CDF) and takes running sums over time (packets
 in flight).  A plain ``Window.partitionBy(trace)`` sends a whole trace to one
 task, and one trace may hold a large share of all rows.  ``OrderedGroups``
-splits such groups into contiguous ranges of the ordering key:
-
-1. count the rows of every group (a hash aggregate with map-side combine);
-2. for the groups above ``rows_per_bucket`` only, take approximate quantiles of
-   the ordering key as range boundaries (``percentile_approx``, also combined on
-   the map side, so a hot group costs one sketch per input partition);
-3. a row's bucket is the number of boundaries at or below its key, so equal keys
-   share a bucket and the buckets follow the key order;
-4. window functions run per (group, bucket); a per-bucket total, carried over
-   the buckets of the group in a small table, turns local results into group
-   results (rank = rows in earlier buckets + local row number, and likewise for
-   running sums and minima).
-
-Groups at or below the threshold use a single bucket, so the extra tables hold
-rows of big groups only; adaptive execution broadcasts them when they are small
-and falls back to a shuffle join when they are not.  The input is first
-written to the checkpoint folder, so it is computed once however often the
-steps read it, and a one-row probe of its group sizes skips steps 2-4 when no
-group needs splitting.
+works on ranges of the rows instead:
+
+1. Spark's range partitioner deals the rows by (group, ordering key) into even
+   ranges, and each row keeps the number of its range.  A big group covers many
+   ranges, a range holds many small groups, and equal keys stay together;
+2. window functions run per (group, range);
+3. what a group has in earlier ranges (its rows, its sum, its minimum) is added.
+   Of all groups in a range only the first can have begun before it, so this
+   table has at most one row per range, and is broadcast.
+
+The dealt rows are written to the checkpoint folder once: the number of a range
+then means the same to every later step, and the rows outlive lost executors.
 """
 
 from __future__ import annotations
@@ -34,13 +27,7 @@ from pyspark.sql import functions as F
 
 from tracelab.session import checkpoint_root
 
-BUCKET = "_ord_bucket"
-_BOUNDS = "_ord_bounds"
-_N = "_ord_n"
-_SPLIT = "_ord_split"
-
-# A group above this many rows is split into ranges of its ordering key.
-DEFAULT_ROWS_PER_BUCKET = 1_000_000
+RANGE = "_ord_range"
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -56,137 +43,68 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return out.drop(*[f"_r_{k}" for k in keys])
 
 
-def has_big_group(df: DataFrame, by: Sequence[str], rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> bool:
-    """True when some group of ``by`` holds more than ``rows_per_bucket`` rows.
-
-    A map-side combined count per group and a one-row probe: operators whose
-    groups are small by nature (the copies of one segment) run a plain window
-    when this is false and split their groups only when it is true.
-    """
-    sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias(_N))
-    return len(sizes.where(F.col(_N) > rows_per_bucket).limit(1).collect()) > 0
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's checkpoint folder and read it back.
 
-    The bucketing reads its input three times (sizes, boundaries, rows) and
-    the ranks and running aggregates twice more; a reliable checkpoint
-    computes upstream joins once, keeps the query plan small and, being on
-    shared storage, survives the loss of executors.
+    A reliable checkpoint computes upstream joins once, keeps the query plan
+    small and, being on shared storage, survives the loss of executors.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
-def value_type(df: DataFrame, value: Column) -> str:
-    """Spark SQL type name of ``value`` evaluated on ``df``."""
-    return df.select(value.alias("_v")).schema["_v"].dataType.simpleString()
-
-
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
+
+
 class OrderedGroups:
-    """Rows of ``df`` grouped by ``by`` and bucketed by ranges of ``key``.
+    """Rows of ``df`` grouped by ``by`` and dealt into ranges of ``key``.
 
     ``key`` must be the first ordering column of every rank or running
     aggregate computed through this object; later ordering columns only break
-    ties inside a bucket.
+    ties inside a range.  ``ranges`` sets the number of ranges; by default
+    Spark chooses it by the size of the data.
     """
 
-    def __init__(
-        self,
-        df: DataFrame,
-        by: Sequence[str],
-        key: str,
-        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-        splits: int | None = None,
-        _bucketed: bool = False,
-        _split: bool = True,
-    ):
+    def __init__(self, df: DataFrame, by: Sequence[str], key: str, ranges: int | None = None, _dealt: bool = False):
         self.by = list(by)
         self.key = key
-        self.rows_per_bucket = rows_per_bucket
-        self.splits = splits
-        self.split = _split
-        self.df = df if _bucketed else self._assign_buckets(materialize(df))
-
-    def _assign_buckets(self, df: DataFrame) -> DataFrame:
-        by = self.by
-        sizes = df.groupBy(*by).agg(F.count(F.lit(1)).alias(_N))
-        big = sizes.where(F.col(_N) > self.rows_per_bucket).select(*by)
-        # the largest group of the materialised input: without big groups every
-        # group is one bucket and the plain windows below need no carried totals
-        largest = sizes.agg(F.max(_N)).first()[0] or 0
-        self.split = largest > self.rows_per_bucket
-        if not self.split:
-            return df.withColumn(BUCKET, F.lit(0)).withColumn(_SPLIT, F.lit(False))
-        # twice as many ranges as the largest group needs, so that uneven ones stay in bounds
-        splits = self.splits or 2 * -(-largest // self.rows_per_bucket)
-        fractions = [i / splits for i in range(1, splits)]
-        bounds = (
-            join_null_safe(df, big, by, "left_semi")
-            .groupBy(*by)
-            .agg(
-                F.array_distinct(
-                    F.percentile_approx(self.key, fractions, 10 * splits)
-                ).alias(_BOUNDS)
-            )
-        )
-        out = join_null_safe(df, bounds, by, "left")
-        key = F.col(self.key)
-        bucket = F.when(F.col(_BOUNDS).isNull(), F.lit(0)).otherwise(
-            F.size(F.filter(F.col(_BOUNDS), lambda b: b <= key))
-        )
-        return (
-            out.withColumn(BUCKET, bucket.cast("int"))
-            .withColumn(_SPLIT, F.col(_BOUNDS).isNotNull())
-            .drop(_BOUNDS)
-        )
-
-    def _spread(self, df: DataFrame) -> DataFrame:
-        """Rows of split groups hash-partitioned by (group, bucket).
-
-        Without this, an input already partitioned by the group keys satisfies
-        the window's distribution and a split group would stay in one task.
-        """
-        return df.repartition(*self.by, BUCKET) if self.split else df
+        if not _dealt:
+            columns = [*self.by, key]
+            df = df.repartitionByRange(*columns) if ranges is None else df.repartitionByRange(ranges, *columns)
+            df = materialize(df.withColumn(RANGE, F.spark_partition_id()))
+        self.df = df
 
     def _with(self, df: DataFrame) -> "OrderedGroups":
-        return OrderedGroups(df, self.by, self.key, self.rows_per_bucket, self.splits, _bucketed=True,
-                             _split=self.split)
+        return OrderedGroups(df, self.by, self.key, _dealt=True)
 
-    def _carry(self, df: DataFrame, value: Column, agg: str, name: str) -> DataFrame:
-        """Per bucket, the aggregate of ``value`` over all earlier buckets of the group.
+    def _window(self, order: Sequence):
+        return Window.partitionBy(*self.by, RANGE).orderBy(*[_col(c) for c in order])
 
-        Only buckets above 0 of split groups get a value; a single-bucket group
-        has nothing to carry, so the joined table holds rows of split groups
-        only.
-        """
-        if not self.split:
-            return df.withColumn(name, F.lit(None).cast(value_type(df, value)))
-        fn = {"sum": F.sum, "min": F.min, "max": F.max}[agg]
-        totals = (
-            df.where(F.col(_SPLIT))
-            .groupBy(*self.by, BUCKET)
+    def _carry(self, df: DataFrame, value: Column, agg: str, name: str) -> DataFrame:
+        """``df`` with the aggregate of ``value`` over all earlier ranges of the group (null in its first range)."""
+        fn = _AGGREGATES[agg]
+        ranges = Window.partitionBy(*self.by).orderBy(RANGE)
+        earlier = (
+            df.groupBy(*self.by, RANGE)
             .agg(fn(value).alias("_ord_v"))
+            .select(
+                *self.by, RANGE, F.row_number().over(ranges).alias("_ord_i"),
+                fn("_ord_v").over(ranges.rowsBetween(Window.unboundedPreceding, -1)).alias(name),
+            )
+            .where(F.col("_ord_i") > 1)
+            .drop("_ord_i")
         )
-        w = Window.partitionBy(*self.by).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-        carried = totals.select(*self.by, BUCKET, fn("_ord_v").over(w).alias(name)).where(
-            F.col(BUCKET) > 0
-        )
-        return join_null_safe(df, carried, self.by + [BUCKET], "left")
+        return join_null_safe(df, F.broadcast(earlier), [*self.by, RANGE], "left")
 
     def rank(self, order: Sequence, name: str) -> "OrderedGroups":
         """1-based position of each row in its group by ``order`` (row_number semantics)."""
-        df = self._spread(self._carry(self.df, F.lit(1), "sum", "_ord_off"))
-        w = Window.partitionBy(*self.by, BUCKET).orderBy(*[_col(c) for c in order])
-        df = df.withColumn(
-            name, (F.coalesce(F.col("_ord_off"), F.lit(0)) + F.row_number().over(w)).cast("long")
-        ).drop("_ord_off")
-        return self._with(df)
+        df = self._carry(self.df, F.lit(1), "sum", "_ord_off")
+        position = F.coalesce(F.col("_ord_off"), F.lit(0)) + F.row_number().over(self._window(order))
+        return self._with(df.withColumn(name, position.cast("long")).drop("_ord_off"))
 
     def running(
         self,
@@ -204,72 +122,65 @@ class OrderedGroups:
         this row's key, so rows with equal keys share one value.
         """
         value = _col(value)
-        fn = {"sum": F.sum, "min": F.min, "max": F.max}[agg]
-        df = self._spread(self._carry(self.df, value, agg, "_ord_carry"))
+        df = self._carry(self.df, value, agg, "_ord_carry")
         if frame == "range":
-            w = Window.partitionBy(*self.by, BUCKET).orderBy(F.col(self.key)).rangeBetween(
-                Window.unboundedPreceding, Window.currentRow
-            )
+            w = self._window([self.key]).rangeBetween(Window.unboundedPreceding, Window.currentRow)
         else:
-            end = -1 if exclusive else Window.currentRow
-            w = Window.partitionBy(*self.by, BUCKET).orderBy(*[_col(c) for c in order]).rowsBetween(
-                Window.unboundedPreceding, end
-            )
-        local = fn(value).over(w)
+            w = self._window(order).rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
+        local = _AGGREGATES[agg](value).over(w)
         carry = F.col("_ord_carry")
         if agg == "sum":
             combined = F.when(carry.isNull(), local).when(local.isNull(), carry).otherwise(carry + local)
-        elif agg == "min":
-            combined = F.least(carry, local)
         else:
-            combined = F.greatest(carry, local)
-        df = df.withColumn(name, combined).drop("_ord_carry")
-        return self._with(df)
+            combined = {"min": F.least, "max": F.greatest}[agg](carry, local)
+        return self._with(df.withColumn(name, combined).drop("_ord_carry"))
 
     def following(self, order: Sequence, value, name: str) -> "OrderedGroups":
         """``value`` of the next row of the group in ``order`` (null on the last row).
 
-        Inside a bucket this is a plain ``lead``; the last row of a bucket takes
-        the value of the first row of the next non-empty bucket, found in a
-        table of one row per bucket of the split groups.
+        Inside a range this is a plain ``lead``; the last row of a range takes
+        the value of the group's first row in its next range.
         """
         value = _col(value)
-        w = Window.partitionBy(*self.by, BUCKET).orderBy(*[_col(c) for c in order])
-        if not self.split:
-            return self._with(self.df.withColumn(name, F.lead(value).over(w)))
-        firsts = (
-            self.df.where(F.col(_SPLIT))
-            .groupBy(*self.by, BUCKET)
-            .agg(F.min_by(value, F.struct(*[_col(c) for c in order])).alias("_ord_first"))
+        # a struct tells "no next row" apart from a null value
+        boxed = F.struct(value.alias("v"))
+        ranges = Window.partitionBy(*self.by).orderBy(RANGE)
+        later = (
+            self.df.groupBy(*self.by, RANGE)
+            .agg(F.min_by(boxed, F.struct(*[_col(c) for c in order])).alias("_ord_first"))
+            .select(*self.by, RANGE, F.lead("_ord_first").over(ranges).alias("_ord_next"))
+            .where(F.col("_ord_next").isNotNull())  # one group at most goes on beyond a range
         )
-        wb = Window.partitionBy(*self.by).orderBy(BUCKET)
-        nxt = firsts.select(*self.by, BUCKET, F.lead("_ord_first").over(wb).alias("_ord_next"))
-        df = self._spread(join_null_safe(self.df, nxt, self.by + [BUCKET], "left"))
-        # a struct tells "no next row in the bucket" apart from a null value
-        local = F.lead(F.struct(value.alias("v"))).over(w)
-        df = df.withColumn("_ord_local", local).withColumn(
-            name, F.when(F.col("_ord_local").isNull(), F.col("_ord_next")).otherwise(F.col("_ord_local.v"))
-        ).drop("_ord_local", "_ord_next")
-        return self._with(df)
+        df = join_null_safe(self.df, F.broadcast(later), [*self.by, RANGE], "left")
+        df = df.withColumn("_ord_local", F.lead(boxed).over(self._window(order)))
+        return self._with(
+            df.withColumn(name, F.coalesce("_ord_local", "_ord_next")["v"]).drop("_ord_local", "_ord_next"))
 
     def frame(self) -> DataFrame:
-        """The rows with the computed columns, without the bucket column."""
-        return self.df.drop(BUCKET, _SPLIT)
+        """The rows with the computed columns, without the number of their range."""
+        return self.df.drop(RANGE)
 
 
 def rank_within(
-    df: DataFrame,
-    by: Sequence[str],
-    order: Sequence,
-    name: str,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    df: DataFrame, by: Sequence[str], order: Sequence, name: str, ranges: int | None = None
 ) -> DataFrame:
     """Add ``name`` = 1-based row number of each row within ``by`` in ``order``.
 
     The first entry of ``order`` must be a plain column name (ascending); it is
-    the key used to split big groups.
+    the key that big groups are split by.
     """
     key = order[0] if isinstance(order[0], str) else None
     if key is None:
         raise ValueError("the first ordering column must be given by name")
-    return OrderedGroups(df, by, key, rows_per_bucket).rank(order, name).frame()
+    return OrderedGroups(df, by, key, ranges).rank(order, name).frame()
+
+
+def rank_copies(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str, ranges: int | None = None) -> DataFrame:
+    """``rank_within`` for groups that are small by nature, as the copies of one segment are.
+
+    They need no ranges, so one plain window ranks them.  Captures that hold a
+    single segment over and over can be split all the same, into ``ranges``.
+    """
+    if ranges is not None:
+        return rank_within(df, by, order, name, ranges)
+    return df.withColumn(name, F.row_number().over(Window.partitionBy(*by).orderBy(*order)).cast("long"))

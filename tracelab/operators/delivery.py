@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelab.functions.ordering import DEFAULT_ROWS_PER_BUCKET, OrderedGroups, join_null_safe
+from tracelab.functions.ordering import OrderedGroups, join_null_safe
 
 BY = ("trace_id",)
 
@@ -37,7 +37,7 @@ def first_receptions(dst: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 
 
 def head_of_line_delay(
-    dst: DataFrame, by: Sequence[str] = BY, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    dst: DataFrame, by: Sequence[str] = BY, ranges: int | None = None
 ) -> DataFrame:
     """Per received segment: first reception, in-order delivery time and the wait between them.
 
@@ -51,7 +51,7 @@ def head_of_line_delay(
     by = list(by)
     first = first_receptions(dst, by)
     delivered = (
-        OrderedGroups(first, by, "dsn", rows_per_bucket)
+        OrderedGroups(first, by, "dsn", ranges)
         .running(["dsn"], "first_rx", "delivered", agg="max")
         .frame()
     )
@@ -88,7 +88,7 @@ def _subflow_data(df: DataFrame, by: list[str]) -> DataFrame:
 
 
 def reordering_per_subflow(
-    src: DataFrame, dst: DataFrame, by: Sequence[str] = BY, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    src: DataFrame, dst: DataFrame, by: Sequence[str] = BY, ranges: int | None = None
 ) -> DataFrame:
     """Per pair and subflow (its TCP 4-tuple): receptions that arrive behind a later sequence number.
 
@@ -106,7 +106,7 @@ def reordering_per_subflow(
     keys = [*by, *SUBFLOW]
     received = _subflow_data(dst, by)
     ordered = (
-        OrderedGroups(received, keys, "timestamp", rows_per_bucket)
+        OrderedGroups(received, keys, "timestamp", ranges)
         .running(["timestamp", "framenumber"], "tcpseq", "prior_max", agg="max", exclusive=True)
         .frame()
     )

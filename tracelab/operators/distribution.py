@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelab.functions.ordering import DEFAULT_ROWS_PER_BUCKET, OrderedGroups, join_null_safe
+from tracelab.functions.ordering import OrderedGroups, join_null_safe
 
 BY = ("trace_id",)
 TAIL_PER_MILLE = 997  # the CCDF keeps every point of the top 0.3 percent
@@ -39,13 +39,13 @@ def _join_stats(df: DataFrame, stats: DataFrame, by: list[str]) -> DataFrame:
     return df.crossJoin(stats)  # one-row statistics of the whole input
 
 
-def _ranked(df: DataFrame, by: list[str], col: str, rows_per_bucket: int) -> OrderedGroups:
+def _ranked(df: DataFrame, by: list[str], col: str, ranges: int | None) -> OrderedGroups:
     """Values of ``col`` (nulls dropped) with 0-based rank ``_i`` and group stats."""
     values = df.where(F.col(col).isNotNull()).select(*by, F.col(col).alias("_x"))
     stats = _group_stats(values, by, "_x")
     values = _join_stats(values, stats, by)
     grouping = by if by else []
-    og = OrderedGroups(values, grouping, "_x", rows_per_bucket)
+    og = OrderedGroups(values, grouping, "_x", ranges)
     og = og.rank(["_x"], "_rank")
     og.df = og.df.withColumn("_i", F.col("_rank") - 1).drop("_rank")
     return og
@@ -57,7 +57,7 @@ def thinned_curve(
     points: int = 100,
     by: Sequence[str] = BY,
     complementary: bool = False,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Thinned empirical CDF (or CCDF) of ``col`` per group: columns by..., x, y.
 
@@ -67,7 +67,7 @@ def thinned_curve(
     point with i >= N*997 div 1000.
     """
     by = list(by)
-    og = _ranked(df, by, col, rows_per_bucket)
+    og = _ranked(df, by, col, ranges)
     n = F.col("_n")
     steps = F.when(F.lit(points) > 0, F.lit(points + 1)).otherwise(n + 1)
     xstep = (F.col("_max") - F.col("_min")) / steps
@@ -91,14 +91,14 @@ def thinned_curve(
     return out.where(keep).select(*by, F.col("_x").alias("x"), y.cast("double").alias("y"))
 
 
-def cdf(df, col="latency", points=100, by=BY, rows_per_bucket=DEFAULT_ROWS_PER_BUCKET):
+def cdf(df, col="latency", points=100, by=BY, ranges=None):
     """Thinned empirical CDF per group."""
-    return thinned_curve(df, col, points, by, False, rows_per_bucket)
+    return thinned_curve(df, col, points, by, False, ranges)
 
 
-def ccdf(df, col="latency", points=100, by=BY, rows_per_bucket=DEFAULT_ROWS_PER_BUCKET):
+def ccdf(df, col="latency", points=100, by=BY, ranges=None):
     """Thinned complementary CDF per group, with the top 0.3 percent in full."""
-    return thinned_curve(df, col, points, by, True, rows_per_bucket)
+    return thinned_curve(df, col, points, by, True, ranges)
 
 
 # Gaussian factors (x/h)^2/2 above this give exp() == 0.0 in double precision,
@@ -197,7 +197,7 @@ def tail_quantiles(
     epsilons: Sequence[float],
     col: str = "latency",
     by: Sequence[str] = BY,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    ranges: int | None = None,
 ) -> DataFrame:
     """The values exceeded by a fraction eps of each group, for several eps at once.
 
@@ -211,7 +211,7 @@ def tail_quantiles(
     for eps in epsilons:
         if not 0 < eps < 1:
             raise ValueError("eps must lie strictly between 0 and 1")
-    og = _ranked(df, by, col, rows_per_bucket)
+    og = _ranked(df, by, col, ranges)
     ranked = og.frame()
     n = F.col("_n").cast("double")
     needed = []
@@ -238,9 +238,9 @@ def tail_quantiles(
     return grouped.select(*cols)
 
 
-def tail_quantile(df, eps=0.001, col="latency", by=BY, rows_per_bucket=DEFAULT_ROWS_PER_BUCKET):
+def tail_quantile(df, eps=0.001, col="latency", by=BY, ranges=None):
     """Per group: n and the latency exceeded by a fraction ``eps`` (see ``tail_quantiles``)."""
-    return tail_quantiles(df, [eps], col, by, rows_per_bucket).withColumnRenamed("q_0", "quantile")
+    return tail_quantiles(df, [eps], col, by, ranges).withColumnRenamed("q_0", "quantile")
 
 
 MEAN_QUANTILE_EPSILONS = (0.01, 0.001, 0.0001, 0.00001)

@@ -8,20 +8,21 @@ with the same header, so lost tasks keep null receiver fields and a task
 received twice gives two rows.
 
 Numbering over a pair runs through ``OrderedGroups``, so no window spans a
-whole pair; numbering inside a job uses a plain window unless the job counts
-show a job (or a pair's jobless sends) above the split threshold.
+whole pair; numbering inside a job is a plain window over the copies of one
+segment, unless the caller asks for ``ranges``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelab.functions.ordering import DEFAULT_ROWS_PER_BUCKET, OrderedGroups, has_big_group
+from tracelab.functions.ordering import OrderedGroups, rank_copies
 
 BY = ("trace_id",)
+RECEPTION_ORDER = ("dst_timestamp", "dst_framenumber", "tasknum")
 
 
 def _journey(
@@ -30,7 +31,7 @@ def _journey(
     by: list[str],
     seg: str,
     match: list[str],
-    rows_per_bucket: int,
+    ranges: int | None,
 ) -> DataFrame:
     keep = (F.col("proto") == 6) & F.col(seg).isNotNull()
     # exact repeated rows stay separate transmissions: nothing below deduplicates
@@ -44,34 +45,18 @@ def _journey(
                 "_ntasks")
     )
     # jobid, and the sends of all earlier jobs, in one pass over the jobs in send order
-    ordered_jobs = OrderedGroups(jobs, by, "_jts", rows_per_bucket)
-    # sends without a destination have no job; they come first in tasknum order
-    jobless = sends.where(F.col("dst").isNull()).groupBy(*by).agg(F.count(F.lit(1)).alias("_jobless"))
-    # The taskid groups are the jobs plus one jobless group per pair, and their
-    # sizes are already counted: a one-row probe of the materialised jobs and
-    # the jobless counts decides whether any of them needs splitting, without
-    # materialising the sends.
-    sizes = ordered_jobs.df.select(F.col("_ntasks").alias("_n")).unionByName(
-        jobless.select(F.col("_jobless").alias("_n"))
-    )
-    big_job = len(sizes.where(F.col("_n") > rows_per_bucket).limit(1).collect()) > 0
     jobs = (
-        ordered_jobs.rank(["_jts", "_jfn"], "jobid")
+        OrderedGroups(jobs, by, "_jts", ranges)
+        .rank(["_jts", "_jfn"], "jobid")
         .running(["_jts", "_jfn"], "_ntasks", "_before", agg="sum", exclusive=True)
         .frame()
         .select(*by, "dst", seg, "jobid", "_before")
     )
+    # sends without a destination have no job; they come first in tasknum order
+    jobless = sends.where(F.col("dst").isNull()).groupBy(*by).agg(F.count(F.lit(1)).alias("_jobless"))
     tasks = sends.join(jobs, [*by, "dst", seg], "left").join(jobless, by, "left")
     # taskid: rank by send time within the job; sends with a null dst share one group
-    if big_job:
-        tasks = (
-            OrderedGroups(tasks, [*by, "jobid"], "timestamp", rows_per_bucket)
-            .rank(["timestamp", "framenumber"], "taskid")
-            .frame()
-        )
-    else:
-        w = Window.partitionBy(*by, "jobid").orderBy("timestamp", "framenumber")
-        tasks = tasks.withColumn("taskid", F.row_number().over(w).cast("long"))
+    tasks = rank_copies(tasks, [*by, "jobid"], ["timestamp", "framenumber"], "taskid", ranges)
     earlier = F.coalesce(F.col("_jobless"), F.lit(0)) + F.coalesce(F.col("_before"), F.lit(0))
     tasknum = F.when(F.col("jobid").isNull(), F.col("taskid")).otherwise(earlier + F.col("taskid"))
     tasks = tasks.withColumn("tasknum", tasknum.cast("long"))
@@ -90,18 +75,18 @@ def _journey(
 
 
 def journey(
-    src: DataFrame, dst: DataFrame, by: Sequence[str] = BY, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    src: DataFrame, dst: DataFrame, by: Sequence[str] = BY, ranges: int | None = None
 ) -> DataFrame:
     """Multipath journey: jobs by (dst, dsn); receptions matched on dst, dstport, dsn, dack, tcpseq, tcpack."""
     return _journey(src, dst, list(by), "dsn", ["dst", "dstport", "dsn", "dack", "tcpseq", "tcpack"],
-                    rows_per_bucket)
+                    ranges)
 
 
 def journey_tcp(
-    src: DataFrame, dst: DataFrame, by: Sequence[str] = BY, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    src: DataFrame, dst: DataFrame, by: Sequence[str] = BY, ranges: int | None = None
 ) -> DataFrame:
     """Plain TCP journey: jobs by (dst, tcpseq); receptions matched on dst, dstport, tcpseq, tcpack."""
-    return _journey(src, dst, list(by), "tcpseq", ["dst", "dstport", "tcpseq", "tcpack"], rows_per_bucket)
+    return _journey(src, dst, list(by), "tcpseq", ["dst", "dstport", "tcpseq", "tcpack"], ranges)
 
 
 def trace_start(journey_df: DataFrame, by: Sequence[str] = BY) -> DataFrame:
@@ -173,19 +158,11 @@ def paths_time(
 
 
 def received_with_rxnum(journey_df: DataFrame, by: Sequence[str] = BY,
-                        rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+                        ranges: int | None = None) -> DataFrame:
     """Received journey rows with rxnum: rank of the reception within its job.
 
     Order: reception time, then receiver frame number, then tasknum.  rxnum = 1
-    is the first delivery of the segment; later ones are redundant copies.  A
-    job holds the copies of one segment, so a plain window is the fast path;
-    when a probe finds a job above ``rows_per_bucket`` received rows, the jobs
-    are ranked in ranges of reception time instead.
+    is the first delivery of the segment; later ones are redundant copies.
     """
-    by = list(by)
     rx = journey_df.where(F.col("dst_timestamp").isNotNull())
-    order = ["dst_timestamp", "dst_framenumber", "tasknum"]
-    if has_big_group(rx, [*by, "jobid"], rows_per_bucket):
-        return OrderedGroups(rx, [*by, "jobid"], "dst_timestamp", rows_per_bucket).rank(order, "rxnum").frame()
-    w = Window.partitionBy(*by, "jobid").orderBy(*order)
-    return rx.withColumn("rxnum", F.row_number().over(w).cast("long"))
+    return rank_copies(rx, [*by, "jobid"], RECEPTION_ORDER, "rxnum", ranges)

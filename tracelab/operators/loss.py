@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelab.functions.ordering import DEFAULT_ROWS_PER_BUCKET, OrderedGroups, has_big_group
+from tracelab.functions.ordering import OrderedGroups, rank_copies
 
 BY = ("trace_id",)
 INF = float("inf")
@@ -33,7 +33,8 @@ def tx_rx(
     by: Sequence[str] = BY,
     max_delay: float = MATCH_WINDOW,
     min_len: int = MIN_DATA_LEN,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    ranges: int | None = None,
+    on_duplicate: str = "drop",
 ) -> DataFrame:
     """Match data sends to receptions, mark losses, arrival and send order per segment.
 
@@ -41,30 +42,25 @@ def tx_rx(
     none).  A send pairs with each reception of the same dsn, src and dst with
     send < rx < next_ts and rx - send < ``max_delay``; without one it keeps a
     single row with rx_timestamp = +inf.  A send that ends up in more than one
-    row (matched twice, or repeated in the capture) is dropped entirely.
+    row (matched twice, or repeated in the capture) is dropped entirely, or
+    keeps its first reception with ``on_duplicate='first'``.
     rx_order / tx_order rank rows of a segment by reception / send time.
     """
+    if on_duplicate not in ("drop", "first"):
+        raise ValueError("on_duplicate must be 'drop' or 'first'")
     by = list(by)
     keep = (
         (F.col("proto") == 6) & F.col("dsn").isNotNull() & F.col("dack").isNotNull()
         & (F.col("framelen") > min_len)
     )
     sends = src.where(keep).select(*by, *SENDER_COLUMNS)
-    # A segment's resends are few by nature, so plain windows per segment are
-    # the fast path; a segment group above ``rows_per_bucket`` rows (e.g. the
-    # copies of a chunk ingested many times) switches every per-segment
-    # window below to range-split groups.  (dsn, tcpseq) groups and the
-    # matched rows of a dsn are no larger than its sends, so one probe decides.
-    hot = has_big_group(sends, [*by, "dsn"], rows_per_bucket)
-    if hot:
-        sends = (
-            OrderedGroups(sends, [*by, "dsn", "tcpseq"], "timestamp", rows_per_bucket)
-            .following(["timestamp", "framenumber"], "timestamp", "next_ts")
-            .frame()
-        )
+    # A segment is sent few times, so plain windows serve, unless the caller asks for ranges.
+    order = ["timestamp", "framenumber"]
+    if ranges is None:
+        next_send = F.lead("timestamp").over(Window.partitionBy(*by, "dsn", "tcpseq").orderBy(*order))
+        sends = sends.withColumn("next_ts", next_send)
     else:
-        w_next = Window.partitionBy(*by, "dsn", "tcpseq").orderBy("timestamp", "framenumber")
-        sends = sends.withColumn("next_ts", F.lead("timestamp").over(w_next))
+        sends = OrderedGroups(sends, [*by, "dsn", "tcpseq"], "timestamp", ranges).following(order, "timestamp", "next_ts").frame()
     sends = sends.withColumn("next_ts", F.coalesce(F.col("next_ts"), F.lit(INF)))
     rx = dst.where(keep).select(
         *by, "dsn", "src", "dst",
@@ -80,32 +76,14 @@ def tx_rx(
     joined = s.join(r, cond, "left").select(
         "s.*", F.coalesce(F.col("r.rx_timestamp"), F.lit(INF)).alias("rx_timestamp"), "r.rx_framenumber"
     )
-    # sends that produced more than one row: a map-side combined count, joined back
-    multi = (
-        joined.groupBy(*by, "timestamp", "framenumber")
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .where(F.col("_c") > 1)
-        .select(*by, "timestamp", "framenumber")
-    )
-    single = joined.join(multi, [*by, "timestamp", "framenumber"], "left_anti")
-    rx_keys = ["rx_timestamp", "framenumber", "rx_framenumber"]
-    tx_keys = ["timestamp", "framenumber", "rx_framenumber"]
-    if hot:
-        single = (
-            OrderedGroups(single, [*by, "dsn"], "rx_timestamp", rows_per_bucket)
-            .rank(rx_keys, "rx_order")
-            .frame()
-        )
-        single = (
-            OrderedGroups(single, [*by, "dsn"], "timestamp", rows_per_bucket)
-            .rank(tx_keys, "tx_order")
-            .frame()
-        )
+    same_send = Window.partitionBy(*by, "timestamp", "framenumber")
+    if on_duplicate == "drop":
+        single = joined.withColumn("_rows", F.count(F.lit(1)).over(same_send)).where("_rows = 1").drop("_rows")
     else:
-        seg = Window.partitionBy(*by, "dsn")
-        single = single.withColumn("rx_order", F.row_number().over(seg.orderBy(*rx_keys))).withColumn(
-            "tx_order", F.row_number().over(seg.orderBy(*tx_keys))
-        )
+        first = same_send.orderBy("rx_timestamp", "rx_framenumber")
+        single = joined.withColumn("_row", F.row_number().over(first)).where("_row = 1").drop("_row")
+    single = rank_copies(single, [*by, "dsn"], ["rx_timestamp", "framenumber", "rx_framenumber"], "rx_order", ranges)
+    single = rank_copies(single, [*by, "dsn"], ["timestamp", "framenumber", "rx_framenumber"], "tx_order", ranges)
     return single.select(
         *by, *SENDER_COLUMNS, "next_ts", "rx_timestamp", "rx_framenumber",
         F.col("rx_order").cast("int").alias("rx_order"), F.col("tx_order").cast("int").alias("tx_order"),

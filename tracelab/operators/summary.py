@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracelab.functions.ordering import DEFAULT_ROWS_PER_BUCKET, OrderedGroups, join_null_safe
+from tracelab.functions.ordering import OrderedGroups, join_null_safe
 from tracelab.functions.text import strip_blanks
 from tracelab.operators.distribution import tail_quantile, tail_quantiles
 from tracelab.operators.journey import received_with_rxnum
@@ -94,7 +94,7 @@ def approx_distinct_segments(src: DataFrame, by: Sequence[str] = BY) -> DataFram
 
 
 def min_delay_per_subflow(
-    src: DataFrame, dst: DataFrame, by: Sequence[str] = BY, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    src: DataFrame, dst: DataFrame, by: Sequence[str] = BY, ranges: int | None = None
 ) -> DataFrame:
     """Clock diagnostics per (trace, first-send interface): smallest and lower-median
     raw send-to-receive difference and how many are negative."""
@@ -114,7 +114,7 @@ def min_delay_per_subflow(
         F.min("diff").alias("min_diff"),
         F.count(F.when(F.col("diff") < 0, 1)).alias("negative"),
     )
-    ranked = OrderedGroups(diffs, [*by, "src"], "diff", rows_per_bucket).rank(["diff"], "_r").frame()
+    ranked = OrderedGroups(diffs, [*by, "src"], "diff", ranges).rank(["diff"], "_r").frame()
     med = ranked.join(stats.select(*by, "src", "segments"), [*by, "src"]).where(
         F.col("_r") - 1 == F.floor((F.col("segments") - 1) / 2)
     ).select(*by, "src", F.col("diff").alias("median_diff"))

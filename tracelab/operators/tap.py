@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelab.functions.ordering import DEFAULT_ROWS_PER_BUCKET, OrderedGroups, join_null_safe
+from tracelab.functions.ordering import OrderedGroups, join_null_safe
 
 BY = ("trace_id",)
 SEND_PORT = 0
@@ -19,7 +19,7 @@ RECEIVE_PORT = 3
 
 
 def packets_in_flight(
-    tap: DataFrame, by: Sequence[str] = BY, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    tap: DataFrame, by: Sequence[str] = BY, ranges: int | None = None
 ) -> DataFrame:
     """For every tap frame: change (+1 first sight at the send port, -1 first
     sight at the receive port, else 0) and inflight = sum of changes over the
@@ -44,7 +44,7 @@ def packets_in_flight(
     copies = Window.partitionBy(*by, "tcpseq", "cap", "timestamp", "framenumber").orderBy(F.lit(0))
     first_copy = F.row_number().over(copies) == 1
     rows = rows.withColumn("change", F.when(first_copy & F.col("_chg").isNotNull(), F.col("_chg")).otherwise(0).cast("int")).drop("_chg")
-    og = OrderedGroups(rows, by, "timestamp", rows_per_bucket)
+    og = OrderedGroups(rows, by, "timestamp", ranges)
     og = og.running(["timestamp"], "change", "inflight", agg="sum", frame="range")
     return og.frame().withColumn("inflight", F.col("inflight").cast("long"))
 
@@ -76,13 +76,13 @@ def tap_latency(tap: DataFrame, by: Sequence[str] = BY) -> DataFrame:
 
 
 def tap_latency_series(
-    tap: DataFrame, by: Sequence[str] = BY, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    tap: DataFrame, by: Sequence[str] = BY, ranges: int | None = None
 ) -> DataFrame:
     """One latency per (run, tcpseq), with packetnum = rank of tcpseq in the run."""
     by = list(by)
     lat = _send_receive_times(tap, by).select(*by, "tcpseq", "latency")
     return (
-        OrderedGroups(lat, by, "tcpseq", rows_per_bucket).rank(["tcpseq"], "packetnum").frame()
+        OrderedGroups(lat, by, "tcpseq", ranges).rank(["tcpseq"], "packetnum").frame()
         .select(*by, "tcpseq", "latency", "packetnum")
     )
 

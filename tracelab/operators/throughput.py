@@ -6,12 +6,13 @@ goodput (``throughput``), later ones are ``redundant`` copies.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelab.functions.ordering import DEFAULT_ROWS_PER_BUCKET, OrderedGroups
+from tracelab.functions.ordering import OrderedGroups, materialize
 from tracelab.operators.journey import received_with_rxnum, trace_start
 
 BY = ("trace_id",)
@@ -22,7 +23,10 @@ def _kept_receptions(
     journey_df: DataFrame, start: float, end: float, by: list[str], destination: str | None
 ) -> DataFrame:
     """Received rows with t0, relative time, integer microseconds and title, in [start, end]."""
-    rx = received_with_rxnum(journey_df, by).join(trace_start(journey_df, by), by)
+    rows = journey_df.select(
+        *by, "jobid", "tasknum", "framelen", "dst", "src_timestamp", "dst_timestamp", "dst_framenumber")
+    rows = materialize(rows)  # read for the start of the trace and for the receptions
+    rx = received_with_rxnum(rows, by).join(trace_start(rows, by), by)
     rx = rx.where(
         (F.col("dst_timestamp") >= F.col("t0") + start) & (F.col("dst_timestamp") <= F.col("t0") + end)
     )
@@ -121,10 +125,10 @@ def rolling_throughput(
     """Sliding-window goodput and redundant throughput: by..., title, x, y, pktcount.
 
     Windows [ws, ws + W) with ws a multiple of the slide on the relative time
-    axis (whole microseconds); windows starting before 0 are dropped.  A
-    ``groupBy(window(...))`` aggregate, combined on the map side.  With
-    ``fill``, every window start from 0 to the pair's last busy window gets a
-    row for both titles, empty ones with zeros.
+    axis (whole microseconds); windows starting before 0 are dropped.  Rows are
+    summed once, in panes that every window is made of; only the panes are
+    copied to their windows.  With ``fill``, every window start from 0 to the
+    pair's last busy window gets a row for both titles, empty ones with zeros.
     """
     by = list(by)
     if window < 1e-6 or slide < 1e-6:
@@ -132,10 +136,13 @@ def rolling_throughput(
     rows = _kept_receptions(journey_df, start, end, by, destination)
     w_us = int(round(window * MICROS))
     s_us = int(round(slide * MICROS))
-    ts = F.timestamp_micros(F.col("_us"))
+    pane = math.gcd(w_us, s_us)
+    panes = rows.groupBy(*by, "title", F.floor(F.col("_us") / pane).alias("_pane")).agg(
+        F.sum("framelen").alias("_bytes"), F.count(F.lit(1)).alias("_n"))
+    ts = F.timestamp_micros((F.col("_pane") * pane).cast("long"))
     agg = (
-        rows.groupBy(*by, "title", F.window(ts, f"{w_us} microseconds", f"{s_us} microseconds").alias("_w"))
-        .agg(F.sum("framelen").alias("_bytes"), F.count(F.lit(1)).alias("pktcount"))
+        panes.groupBy(*by, "title", F.window(ts, f"{w_us} microseconds", f"{s_us} microseconds").alias("_w"))
+        .agg(F.sum("_bytes").alias("_bytes"), F.sum("_n").alias("pktcount"))
     )
     agg = agg.select(
         *by, "title", F.unix_micros(F.col("_w.start")).alias("_ws"), "_bytes", "pktcount"
@@ -160,7 +167,7 @@ def rolling_throughput(
 
 
 def interpacket_src(
-    journey_df: DataFrame, by: Sequence[str] = BY, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    journey_df: DataFrame, by: Sequence[str] = BY, ranges: int | None = None
 ) -> DataFrame:
     """Gaps between consecutive transmissions per (pair, sending address).
 
@@ -171,7 +178,8 @@ def interpacket_src(
     """
     by = list(by)
     order = ["src_timestamp", "src_framenumber", F.col("dst_framenumber").asc_nulls_first()]
-    og = OrderedGroups(journey_df, [*by, "src"], "src_timestamp", rows_per_bucket)
+    rows = journey_df.select(*by, "src", "framelen", "src_timestamp", "src_framenumber", "dst_framenumber")
+    og = OrderedGroups(rows, [*by, "src"], "src_timestamp", ranges)
     og = og.running(order, "src_timestamp", "_prev", agg="max", exclusive=True)
     out = og.frame().where(F.col("_prev").isNotNull())
     return out.select(
@@ -181,13 +189,14 @@ def interpacket_src(
 
 
 def interpacket_dst(
-    journey_df: DataFrame, by: Sequence[str] = BY, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    journey_df: DataFrame, by: Sequence[str] = BY, ranges: int | None = None
 ) -> DataFrame:
     """Gaps between consecutive receptions per (pair, receiving address); null dst is a group."""
     by = list(by)
-    rx = journey_df.where(F.col("dst_timestamp").isNotNull())
+    rx = journey_df.where(F.col("dst_timestamp").isNotNull()).select(
+        *by, "dst", "framelen", "dst_timestamp", "dst_framenumber", "src_framenumber")
     order = ["dst_timestamp", "dst_framenumber", "src_framenumber"]
-    og = OrderedGroups(rx, [*by, "dst"], "dst_timestamp", rows_per_bucket)
+    og = OrderedGroups(rx, [*by, "dst"], "dst_timestamp", ranges)
     og = og.running(order, "dst_timestamp", "_prev", agg="max", exclusive=True)
     out = og.frame().where(F.col("_prev").isNotNull())
     return out.select(
@@ -197,26 +206,21 @@ def interpacket_dst(
 
 
 def sequence_jumps(
-    src: DataFrame, by: Sequence[str] = BY, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+    src: DataFrame, by: Sequence[str] = BY, ranges: int | None = None
 ) -> DataFrame:
     """Per (pair, sending address): the dsn expected after the previous frame, and the jump.
 
     nextseq = dsn + framelen; expectedseq = previous row's nextseq in (time,
-    frame number) order, 0 for the first row; jump = dsn - expectedseq.  The
-    previous row's value comes from a rank and a self-join on rank - 1, which
-    works across the ranges of big groups.
+    frame number) order, 0 for the first row; jump = dsn - expectedseq.
     """
     by = list(by)
     keep = (F.col("proto") == 6) & F.col("dsn").isNotNull() & F.col("dack").isNotNull()
     rows = src.where(keep).withColumn("nextseq", F.col("dsn") + F.col("framelen"))
-    ranked = (
-        OrderedGroups(rows, [*by, "src"], "timestamp", rows_per_bucket)
-        .rank(["timestamp", "framenumber"], "_r")
-        .frame()
-    )
-    prev = ranked.select(*by, "src", (F.col("_r") + 1).alias("_r"), F.col("nextseq").alias("_prevseq"))
-    out = ranked.join(prev, [*by, "src", "_r"], "left")
-    expected = F.when(F.col("_r") == 1, F.lit(0).cast("long")).otherwise(F.col("_prevseq"))
+    # the latest earlier row by (time, frame number) is the previous one
+    order = ["timestamp", "framenumber"]
+    latest = F.struct(*order, "nextseq")
+    out = OrderedGroups(rows, [*by, "src"], "timestamp", ranges).running(order, latest, "_prev", "max", exclusive=True).frame()
+    expected = F.when(F.col("_prev").isNull(), F.lit(0).cast("long")).otherwise(F.col("_prev.nextseq"))
     return out.select(
         *by, "framenumber", "timestamp", "src", "srcport", "dst", "dstport", "proto", "framelen",
         "tcpseq", "tcpack", "dsn", "dack", "nextseq",
