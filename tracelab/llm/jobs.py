@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelab.llm import bpe, language_id, licenses, lm_scoring, near_duplicates, neighbours, packing, quality, toxicity
+from tracelab.llm import bpe, language_id, licenses, lm_scoring, near_duplicates, neighbours, packing, quality, top_products, toxicity
 from tracelab.llm.common import fold, read_table
 from tracelab.session import checkpoint_root
 
@@ -78,3 +78,9 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_root(spark)
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return lm_scoring.score(docs, docs)
+
+
+def best_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors of largest inner product with every hundredth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return top_products.top_products(vectors.where(F.col("vec_id") % 100 == 0), vectors)
