@@ -19,11 +19,14 @@ QUERIES_PER_BLOCK = 8_192
 LEAF = 512
 # Vectors that every query meets first, for a bound on its k-th distance.
 PROBES = 1_024
-ROUNDING = 1e-9
+# Cosines that agree to so many digits are ties.
+DIGITS = 12
+# Error of the distance between unit vectors that nearly coincide.
+ROUNDING = 1e-7
 
 
 class VantageTree:
-    """Unit vectors split by their distance to a vantage point, down to leaves of ``LEAF`` vectors."""
+    """Unit vectors, in the order that settles ties, split by their distance to a vantage point down to leaves of ``LEAF``."""
 
     def __init__(self, points: np.ndarray, rows: np.ndarray | None = None):
         self.points = points
@@ -38,11 +41,11 @@ class VantageTree:
             self.halves = [VantageTree(points, self.rows[h]) for h in halves]
 
     def search(self, queries: np.ndarray, which: np.ndarray, best: np.ndarray, found: np.ndarray, slack: float) -> None:
-        """Update the sorted ``best`` distances and the rows ``found`` of the queries ``which``."""
+        """Update the ``best`` cosines, largest first, and the rows ``found`` of the queries ``which``."""
         if self.leaf:
-            near = np.concatenate([best[which], distances(queries[which], self.points[self.rows])], 1)
+            near = np.concatenate([best[which], np.round(queries[which] @ self.points[self.rows].T, DIGITS)], 1)
             rows = np.concatenate([found[which], np.broadcast_to(self.rows, (len(which), len(self.rows)))], 1)
-            order = np.argsort(near, 1, kind="stable")[:, : best.shape[1]]
+            order = np.lexsort((rows, -near), axis=1)[:, : best.shape[1]]
             best[which], found[which] = np.take_along_axis(near, order, 1), np.take_along_axis(rows, order, 1)
             return
         away = distances(queries[which], self.vantage[None])[:, 0]
@@ -50,7 +53,7 @@ class VantageTree:
         for turn in (0, 1):  # the nearer half first
             for half in (0, 1):
                 mine = (gaps.argmin(1) == half) == (turn == 0)
-                mine &= gaps[:, half] * slack <= best[which, -1] + ROUNDING
+                mine &= gaps[:, half] * slack <= np.sqrt(np.maximum(2 - 2 * best[which, -1], 0)) + ROUNDING
                 if mine.any():
                     self.halves[half].search(queries, which[mine], best, found, slack)
 
@@ -86,7 +89,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5, slack: float = 1
     """The ``k`` rows of ``vectors`` of largest cosine to each query: (query_id, rank, vec_id, score).
 
     Both inputs have ``vec_id`` and ``embedding``.  A query is not its own
-    neighbour, ties go to the smaller id, repeated rows count once, vectors
+    neighbour, ties (cosines equal to ``DIGITS`` digits) go to the smaller id, repeated rows count once, vectors
     without a direction take no part, and only vectors of equal length are
     compared.  With fewer than ``k`` candidates, all are returned.
     """
@@ -104,27 +107,30 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5, slack: float = 1
 
     @F.pandas_udf("double")
     def first_bound(embedding: pd.Series) -> pd.Series:
-        """Distance within which a query surely has enough neighbours, itself and copies included."""
-        out = np.full(len(embedding), 2.0)
+        """Cosine that a query surely finds enough times, itself and copies included."""
+        out = np.full(len(embedding), -1.0)
         for n, part in embedding.groupby(embedding.map(len)):
             if len(known.get(n, ())) > kept:
-                out[part.index] = np.partition(distances(_unit(_matrix(part)), known[n]), kept, 1)[:, kept]
+                out[part.index] = -np.partition(-(_unit(_matrix(part)) @ known[n].T), kept, 1)[:, kept]
         return pd.Series(out)
 
     def search(asked: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
         out = pd.DataFrame({"query_id": pd.Series(dtype="int64"), "vec_id": pd.Series(dtype="int64"), "score": pd.Series(dtype=float)})
         if asked.empty or shard.empty:
             return out
+        shard = shard.sort_values("vec_id")
         asks, points, ids = _matrix(asked["embedding"]), _matrix(shard["embedding"]), shard["vec_id"].to_numpy()
-        best = np.repeat(asked["bound"].to_numpy()[:, None] + ROUNDING, kept, 1)
-        found = np.full(best.shape, -1)
+        best = np.repeat(asked["bound"].to_numpy()[:, None] - 2 * 10.0**-DIGITS, kept, 1)
+        found = np.full(best.shape, len(ids))  # nothing yet
         VantageTree(_unit(points)).search(_unit(asks), np.arange(len(asks)), best, found, slack)
-        row, column = np.nonzero(found >= 0)
+        row, column = np.nonzero(found < len(ids))
         chosen = found[row, column]
         out = pd.DataFrame({"query_id": asked["vec_id"].to_numpy()[row], "vec_id": ids[chosen], "score": cosine(asks[row], points[chosen])})
-        out = out[out["query_id"] != out["vec_id"]].sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
-        return out.groupby("query_id").head(k)
+        out = out[out["query_id"] != out["vec_id"]].assign(rounded=lambda x: -x["score"].round(DIGITS))
+        return out.sort_values(["query_id", "rounded", "vec_id"]).groupby("query_id").head(k).drop(columns="rounded")
 
+    # under names of their own, for queries that come from the same rows
+    vectors = vectors.select(F.col("vec_id").alias("vec_id"), F.col("embedding").alias("embedding"))
     dealt = vectors.select("vec_id", "embedding", size, F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard"),
                            F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     asked = queries.select("vec_id", "embedding", first_bound("embedding").alias("bound")).select(
@@ -132,5 +138,5 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = 5, slack: float = 1
         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"))
     keys = ["size", "shard", "block"]
     near = asked.groupBy(*keys).cogroup(dealt.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", DIGITS)), "vec_id")
     return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
