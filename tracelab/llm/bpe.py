@@ -26,6 +26,8 @@ from tokenizers import Tokenizer
 
 # Different fragments that a task remembers; later ones are encoded each time.
 REMEMBERED = 400_000
+# Characters of the longest fragment that is remembered.
+REMEMBERED_LENGTH = 64
 # The words that the tokenizer encodes apart.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 
@@ -85,7 +87,7 @@ class WordEncoder(dict):
         plain = text.lower() if text.isascii() else self.normalizer.normalize_str(text)
         ids = [i for word in WORDS.findall(plain) for part in self.fragments(word) for i in self.encoding.encode_ordinary(part)]
         found = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) < REMEMBERED:
+        if len(text) <= REMEMBERED_LENGTH and len(self) < REMEMBERED:
             self[text] = found
         return found
 

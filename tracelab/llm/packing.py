@@ -15,6 +15,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tiktoken import Encoding
+from tokenizers import Tokenizer
 
 from tracelab.llm.bpe import load_encoding
 from tracelab.session import checkpoint_root
@@ -39,16 +41,25 @@ def token_pieces(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str =
         for batch in batches:
             rows = []
             for key, value in zip(batch["doc_id"], batch["text"]):
-                ids = np.append(encoding.encode_to_numpy(value or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(encode(encoding, path, value or ""), end_id).astype("<u4")
                 for i, stop in enumerate(range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)):
                     start = max(0, stop - capacity)
                     rows.append((key, i, start, stop - start, zlib.crc32(ids[start:stop])))
-            out = pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield out.astype({"doc_id": batch["doc_id"].dtype})
+            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    kind = docs.schema[doc_id].dataType.simpleString()
-    return docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInPandas(
-        cut, f"doc_id {kind}, piece int, start long, length long, ids_crc32 long")
+    kind = docs.schema[doc_id].dataType
+    # ids travel as text: beside a null, pandas would turn long ones into doubles
+    pieces = docs.select(F.col(doc_id).cast("string").alias("doc_id"), F.col(text).alias("text")).mapInPandas(
+        cut, "doc_id string, piece int, start long, length long, ids_crc32 long")
+    return pieces.withColumn("doc_id", F.col("doc_id").cast(kind))
+
+
+def encode(encoding: Encoding, path: str, text: str) -> np.ndarray:
+    """Ids of ``text`` under the tokenizer file at ``path``, which ``encoding`` was loaded from."""
+    try:
+        return encoding.encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # hundreds of thousands of blanks in a row exceed its pattern matcher's stack
+        return np.array(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids)
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np.ndarray]:
