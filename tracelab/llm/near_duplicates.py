@@ -71,7 +71,7 @@ def signature(hashes: np.ndarray) -> bytes:
 
 def describe(docs: DataFrame) -> DataFrame:
     """``doc_id`` with the number of shingles, a 128-bit fingerprint of the set, and the signature."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
+    kind = docs.schema["doc_id"].dataType
 
     def one(text: str | None) -> tuple:
         hashes = shingles(text)
@@ -87,8 +87,10 @@ def describe(docs: DataFrame) -> DataFrame:
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out
 
-    return docs.select("doc_id", "text").mapInPandas(
-        rows, f"doc_id {kind}, n_shingles long, fingerprint binary, signature binary")
+    # ids travel as text: beside a null, pandas would turn long ones into doubles
+    found = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        rows, "doc_id string, n_shingles long, fingerprint binary, signature binary")
+    return found.withColumn("doc_id", F.col("doc_id").cast(kind))
 
 
 def index_keys(signature: Column) -> Column:
@@ -245,8 +247,6 @@ def keep_one(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     Documents without words stay, as do those without an id.
     """
-    found = near_duplicates(docs, percent).where("kept")
-    rows = found.groupBy("doc_id").agg(F.count("*").alias("rows")).where("doc_id is not null")
-    once = docs.join(rows.where("rows = 1"), "doc_id", "left_semi")
-    more = docs.join(rows.where("rows > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(more).unionByName(docs.where("doc_id is null")).select(*docs.columns)
+    ids = near_duplicates(docs, percent).where("kept and doc_id is not null").select("doc_id").distinct()
+    once = docs.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])  # dealt by the id already, so texts move once
+    return once.unionByName(docs.where("doc_id is null")).select(*docs.columns)
