@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -20,6 +20,30 @@ def read_table(spark, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, ids_per_value: int) -> DataFrame:
+    """(doc_id, text, ``label``) of at most ``ids_per_value`` documents for each value of ``label``, chosen by a hash of the id.
+
+    The ids are chosen before any text is read and are few enough to be
+    broadcast, so no text is shuffled however many labels there are.
+    """
+    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = labels.select("doc_id", label).dropna().distinct().withColumn("place", F.row_number().over(order))
+    chosen = chosen.where(F.col("place") <= ids_per_value).drop("place")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def set_apart(docs: DataFrame, text: str) -> DataFrame:
+    """The column ``text`` beside a struct ``document`` of all columns, whose names then clash with none of an operator's."""
+    return docs.select(F.struct("*").alias("document"), F.col(text).alias("text"))
+
+
+def put_back(found: DataFrame, *results: str) -> DataFrame:
+    """The columns of ``document`` followed by ``results``, which replace those of the same name."""
+    taken = {x.lower() for x in results}
+    names = [x for x in found.schema["document"].dataType.names if x.lower() not in taken]
+    return found.select(*[F.col("document").getField(x).alias(x) for x in names], *results)
+
+
 class WordScores(dict):
     """Scores of words, looked up by the word.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelab.llm import bpe, language_id, licenses, lm_scoring, near_duplicates, neighbours, packing, quality, top_products, toxicity
-from tracelab.llm.common import fold, read_table
+from tracelab.llm.common import fold, labelled_sample, read_table
 from tracelab.session import checkpoint_root
 
 TOXIC_FROM = 0.7
@@ -25,8 +25,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones outside fold 1 of 3 (``held_out``)."""
     docs = read_table(spark, folder, "documents")
     held_out = fold(F.col("doc_id"), 3) == 1
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where("toxic is not null")
-    model = toxicity.train(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    model = toxicity.train(labelled_sample(docs, labels, "toxic", toxicity.TRAINING_DOCS_PER_CLASS))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(spark, model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
@@ -55,15 +55,10 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that reviewers labelled as good."""
-    return docs.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id", "left_semi")
-
-
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Rule counts and verdict for every document, with the labelled good ones as the trusted sample."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    weights = quality.bucket_weights(docs, trusted_documents(docs, read_table(spark, folder, "labels")))
+    weights = quality.bucket_weights(docs, quality.trusted_documents(docs, read_table(spark, folder, "labels")))
     return quality.assess(docs, weights).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "likelihood_ratio")
 

@@ -15,6 +15,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracelab.llm.common import put_back, set_apart
+
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 # Phrases that always count, with their labels.
@@ -108,7 +110,9 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     columns are the first words of the first and last place (null without one).
     ``labels`` adds what the rules find; both label columns are sorted, distinct
     and joined by commas.  A null text counts as empty, which has no labels.
+    Columns of ``docs`` that bear the name of a result are replaced by it.
     """
+    docs, text = set_apart(docs, text), "text"
     plain = F.trim(F.regexp_replace(F.lower(F.coalesce(F.col(text), F.lit(""))), SEPARATORS, "  "))
     # every word has a space of its own on both sides, so that neighbouring phrases do not share one
     docs = docs.withColumn("spaced", F.when(plain == "", "").otherwise(F.concat(F.lit(" "), plain, F.lit(" "))))
@@ -131,11 +135,12 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     docs = docs.withColumn("found", F.when(gated, _apply(F.replace(spaced, F.lit("  "), F.lit(" ")), table)))
     labels = lambda x: F.array_join(F.array_sort(F.array_distinct(x)), ",")
     rule_labels = F.coalesce(F.col("found.labels"), F.expr("cast(array() as array<string>)"))
-    return docs.withColumns({
+    docs = docs.withColumns({
         "base_labels": labels(F.col("base")),
         "labels": labels(F.concat("base", rule_labels)),
         "score": F.greatest(F.coalesce(F.col("found.score"), F.lit(0.0)), F.when(F.size("base") > 0, 0.5).otherwise(0.0)),
-    }).drop("spaced", "base", "found")
+    })
+    return put_back(docs, "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
 
 
 def _apply(text: Column, table: Column) -> Column:

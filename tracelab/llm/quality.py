@@ -7,7 +7,8 @@ A text scores the mean log ratio of its buckets' frequency in trusted documents
 that in the whole corpus; texts made of what trusted documents lack fall far below
 zero.
 Everything is a Spark expression on the row: texts are never shuffled, and only
-the bucket counts leave the tasks.
+the bucket counts leave the tasks.  Their number is bounded with that of the
+trusted documents, of which ``TRUSTED_DOCS`` are enough.
 """
 
 from __future__ import annotations
@@ -17,6 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracelab.llm.common import labelled_sample, put_back, set_apart
+
+# Trusted documents that the target frequencies are counted on; the corpus is counted whole.
+TRUSTED_DOCS = 10_000
 # Words and word pairs of trusted documents, repeated ones included, for each bucket.
 TRUSTED_PER_BUCKET = 10
 LEAST_WORDS = 50
@@ -76,6 +81,11 @@ def with_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.withColumn("n_repeat_words", covered).drop("words", "lines", "windows", "placed")
 
 
+def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents that reviewers labelled as good: at most ``TRUSTED_DOCS`` ids, chosen by a hash of the id."""
+    return labelled_sample(docs, labels.where("quality = 1"), "quality", TRUSTED_DOCS)
+
+
 def bucket_weights(corpus: DataFrame, trusted: DataFrame, text: str = "text") -> np.ndarray:
     """Log ratio of each bucket's frequency in ``trusted`` to that in ``corpus``, both counted whole.
 
@@ -101,17 +111,23 @@ def bucket_weights(corpus: DataFrame, trusted: DataFrame, text: str = "text") ->
 def assess(docs: DataFrame, weights: np.ndarray, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with the rule counts, ``base_failed``, ``likelihood_ratio`` and ``kept``.
 
-    A text fails the rules with fewer than 50 words or with more than half of
+    Columns of ``docs`` that bear the name of a result are replaced by it.  A text fails the rules with fewer than 50 words or with more than half of
     them in repeated windows; the others are kept if their ratio reaches
     ``threshold``.
     """
     # A subquery is evaluated once and read in place; as a literal, a large table would be written out with every plan.
     table = docs.sparkSession.createDataFrame(pa.table({"weights": pa.array([weights], pa.list_(pa.float32()))}))
-    docs = with_counts(docs, text).select("*", table.scalar().alias("weights"))
+    docs = with_counts(set_apart(docs, text)).select("*", table.scalar().alias("weights"))
     weight = lambda h: F.get("weights", bucket(h, len(weights)))
     total = F.aggregate(F.concat("one", "two"), F.lit(0.0), lambda done, h: done + weight(h))
     docs = docs.withColumn("likelihood_ratio", total / F.greatest(F.lit(1), 2 * F.size("one") - 1)).drop("one", "two", "weights")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     # The always true row id keeps a filter on the verdict above it; pushed down, it would repeat every step at each use.
     computed = F.monotonically_increasing_id() >= 0
-    return docs.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("likelihood_ratio") >= threshold) & computed)
+    docs = docs.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("likelihood_ratio") >= threshold) & computed)
+    return put_back(docs, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "likelihood_ratio", "base_failed", "kept")
+
+
+def keep_good(docs: DataFrame, weights: np.ndarray, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is kept, with all their columns as they were."""
+    return assess(set_apart(docs, text), weights).where("kept").select("document.*")

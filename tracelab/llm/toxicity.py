@@ -30,7 +30,7 @@ STRENGTH = 5.0
 # Log-likelihood difference from which a word is evidence, and words added to a document's length.
 EVIDENT = 3.0
 ADDED_WORDS = 20
-# Labelled documents of each class that a model is fitted on; more are thinned by a hash of their text.
+# Labelled documents of each class that are enough to fit a model on.
 TRAINING_DOCS_PER_CLASS = 6000
 # One in this many of them fits the logistic curve instead of the counts.
 CALIBRATION_SHARE = 5
@@ -119,20 +119,19 @@ def fit_curve(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int =
     return float(w[0] / scale), float(w[1])
 
 
-def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic",
-          docs_per_class: int = TRAINING_DOCS_PER_CLASS) -> ToxicityModel:
+def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> ToxicityModel:
     """Fit a model on rows with a text and a 0/1 label (rows lacking either are ignored).
 
+    All rows are used, so a caller with very many passes a sample of them.
+
     Without rows of both classes the model knows nothing and scores every text 0.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic")).where(
         "text is not null and toxic in (0, 1)")
-    sizes = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
-    if len(sizes) < 2:
+    if rows.agg(F.count_distinct("toxic")).first()[0] < 2:
         return ToxicityModel({}, {}, 0.0, -1000.0)
-    mark = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    share = F.when(F.col("toxic") == 1, min(1.0, docs_per_class / sizes[1])).otherwise(min(1.0, docs_per_class / sizes[0]))
-    sample = rows.where(mark < share * 1_000_000).withColumn("kept_out", F.pmod(mark, F.lit(CALIBRATION_SHARE)) == 0)
+    # by a hash of the text, so that copies of a text are on one side
+    sample = rows.withColumn("kept_out", F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_SHARE)) == 0)
     words = (sample.where("not kept_out")
              .select("toxic", F.explode(F.array_distinct(
                  F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1))).alias("word"))
