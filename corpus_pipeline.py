@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelab.llm import bpe, jobs, language_id, near_duplicates, packing, quality
+from tracelab.llm import bpe, language_id, near_duplicates, packing, quality
 from tracelab.llm.common import read_table
 from tracelab.session import work_folder
 
@@ -24,8 +24,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the quality rules and the likelihood ratio to the trusted ones."""
-    weights = quality.bucket_weights(docs, jobs.trusted_documents(docs, read_table(spark, folder, "labels")))
-    return quality.assess(docs, weights).where("kept").select(*docs.columns)
+    weights = quality.bucket_weights(docs, quality.trusted_documents(docs, read_table(spark, folder, "labels")))
+    return quality.keep_good(docs, weights)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
