@@ -29,17 +29,13 @@ def _tcp_data(df: DataFrame) -> DataFrame:
     return df.where(F.col("proto") == 6)
 
 
-def latency_multipath(
-    src: DataFrame, dst: DataFrame, by: Sequence[str] = BY, max_delay: float = MAX_DELAY
-) -> DataFrame:
-    """Latency of each multipath segment: first send to first reception.
+def first_times(src: DataFrame, dst: DataFrame, by: Sequence[str] = BY) -> DataFrame:
+    """Segments that both captures have, with their first send and first reception.
 
-    Both captures keep TCP frames with a data sequence number and a data ack.
-    Per (pair, dsn) the sender side gives the first send time, the smallest
-    destination address and length, the receiver side the first reception
-    time and smallest length.  A segment gives a row when both sides have it
-    and the receiver time lies strictly between the send time and the send
-    time plus ``max_delay``.
+    Both sides keep TCP frames with a data sequence number and a data ack.  Per
+    (pair, dsn) the sender side gives the first send time, the smallest
+    destination address and length, the receiver side the first reception time
+    and smallest length.
     """
     by = list(by)
     keep = (F.col("proto") == 6) & F.col("dsn").isNotNull() & F.col("dack").isNotNull()
@@ -57,13 +53,19 @@ def latency_multipath(
         .groupBy(*by, "dsn")
         .agg(F.min("timestamp").alias("dst_timestamp"), F.min("framelen").alias("dst_len"))
     )
+    return s.join(r, [*by, "dsn"], "inner")
+
+
+def latency_multipath(
+    src: DataFrame, dst: DataFrame, by: Sequence[str] = BY, max_delay: float = MAX_DELAY
+) -> DataFrame:
+    """Latency of each multipath segment: first send to first reception.
+
+    A segment gives a row when both sides have it and the receiver time lies
+    strictly between the send time and the send time plus ``max_delay``.
+    """
     delay = F.col("dst_timestamp") - F.col("src_timestamp")
-    return (
-        s.join(r, [*by, "dsn"], "inner")
-        .where((delay > 0) & (delay < max_delay))
-        .select(*by, "dsn", "src_timestamp", "dst", "src_len", "dst_timestamp", "dst_len",
-                delay.alias("latency"))
-    )
+    return first_times(src, dst, by).where((delay > 0) & (delay < max_delay)).withColumn("latency", delay)
 
 
 def _tcp_groups(df: DataFrame, by: Sequence[str], time_name: str) -> DataFrame:

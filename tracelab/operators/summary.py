@@ -277,3 +277,24 @@ def clean_trace_catalogue(traces: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid = tagged.where(F.col("_reason").isNull()).select(*cols)
     quarantine = tagged.where(F.col("_reason").isNotNull()).select(*cols, F.col("_reason").alias("reason"))
     return valid, quarantine
+
+
+def experiment_summary(
+    journey: DataFrame, paths: DataFrame, curves: DataFrame, src_gaps: DataFrame, dst_gaps: DataFrame, by: Sequence[str] = BY
+) -> DataFrame:
+    """Per pair of a journey: its size, path points, peak throughputs and mean packet gaps.
+
+    The other inputs are what was derived from the journey.  Curve titles end in
+    ``throughput`` or ``redundant``.  Peaks and means without rows are null.
+    """
+    by = list(by)
+    received = F.when(F.col("dst_timestamp").isNotNull(), F.col("tasknum"))
+    peak = lambda title: F.max(F.when(F.col("title").endswith(title), F.col("y")))
+    # jobs and tasks are numbered from 1 without gaps
+    out = journey.groupBy(*by).agg(
+        F.coalesce(F.max("jobid"), F.lit(0)).cast("long").alias("jobs"), F.max("tasknum").alias("transmissions"), F.count_distinct(received).alias("received"))
+    out = out.join(paths.groupBy(*by).agg(F.count("*").alias("path_points")), by, "left").fillna(0, ["path_points"])
+    out = out.join(curves.groupBy(*by).agg(peak("throughput").alias("peak_goodput"), peak("redundant").alias("peak_redundant")), by, "left")
+    for gaps, name in ((src_gaps, "mean_src_gap"), (dst_gaps, "mean_dst_gap")):
+        out = out.join(gaps.groupBy(*by).agg(F.avg("ipt").alias(name)), by, "left")
+    return out

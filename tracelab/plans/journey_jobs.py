@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracelab.functions.ordering import materialize
 from tracelab.operators import delivery
 from tracelab.operators import distribution as dist
 from tracelab.operators import journey as jr
 from tracelab.operators import loss
+from tracelab.operators import repair
 from tracelab.operators import summary
 from tracelab.operators import throughput as tp
+from tracelab.plans.latency_jobs import clock_offsets
 from tracelab.sources import tables as T
 
 
@@ -26,17 +29,17 @@ def journey_tcp(spark: SparkSession, folder: str) -> DataFrame:
 
 def experiment_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Send and receive points of jobs 0 to 1500 of every trace."""
-    return jr.paths(journey(spark, folder), 0, 1500)
+    return jr.paths(materialize(journey(spark, folder)), 0, 1500)
 
 
 def experiment_paths_time(spark: SparkSession, folder: str) -> DataFrame:
     """Paths of the jobs first sent 100 to 200 s into each trace."""
-    return jr.paths_time(journey(spark, folder), 100.0, 200.0, strict=False)
+    return jr.paths_time(materialize(journey(spark, folder)), 100.0, 200.0, strict=False)
 
 
 def experiment_paths_time_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Paths of the jobs of 100 to 200 s, ending before the first job active past 200 s."""
-    return jr.paths_time(journey(spark, folder), 100.0, 200.0, strict=True)
+    return jr.paths_time(materialize(journey(spark, folder)), 100.0, 200.0, strict=True)
 
 
 def experiment_paths_tcp(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +47,7 @@ def experiment_paths_tcp(spark: SparkSession, folder: str) -> DataFrame:
     tcp = T.traces(spark, folder).where(F.col("kind") == "tcp").select("trace_id")
     src = T.sender_frames(spark, folder).join(tcp, "trace_id", "left_semi")
     dst = T.receiver_frames(spark, folder).join(tcp, "trace_id", "left_semi")
-    return jr.paths(jr.journey_tcp(src, dst), 0, 1500)
+    return jr.paths(materialize(jr.journey_tcp(src, dst)), 0, 1500)
 
 
 def experiment_paths_by_scheduler(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +55,7 @@ def experiment_paths_by_scheduler(spark: SparkSession, folder: str) -> DataFrame
     sched = T.schedulers(spark, folder)
     src = T.sender_frames(spark, folder).join(sched, "trace_id", "left_semi")
     dst = T.receiver_frames(spark, folder).join(sched, "trace_id", "left_semi")
-    pts = jr.paths(jr.journey(src, dst), 0, 1500)
+    pts = jr.paths(materialize(jr.journey(src, dst)), 0, 1500)
     return pts.join(sched, "trace_id").select("scheduler", "trace_id", "ip", "pktnum", "t")
 
 
@@ -155,3 +158,9 @@ def latency_by_subflow_pair(spark: SparkSession, folder: str) -> DataFrame:
 def spurious_resends_per_subflow(spark: SparkSession, folder: str) -> DataFrame:
     """Per trace and subflow: resent sequence numbers that were spurious, repaired a loss or stayed lost."""
     return delivery.spurious_resends_per_subflow(T.sender_frames(spark, folder), T.receiver_frames(spark, folder))
+
+
+def subflow_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trace and sending interface: segments delivered first, lost, repaired, and sent again for the other path."""
+    return repair.subflow_delivery(
+        T.sender_frames(spark, folder), T.receiver_frames(spark, folder), clock_offsets(spark, folder))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracelab.operators import clock
 from tracelab.operators import distribution as dist
 from tracelab.operators import latency as lat
 from tracelab.operators import summary
@@ -189,3 +190,20 @@ def generator_mean_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def min_delay_per_subflow(spark: SparkSession, folder: str) -> DataFrame:
     """Clock diagnostics per trace and first-send interface."""
     return summary.min_delay_per_subflow(T.sender_frames(spark, folder), T.receiver_frames(spark, folder))
+
+
+def clock_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per trace, how far the receiver's clock is ahead of the sender's."""
+    return clock.clock_offsets(T.sender_frames(spark, folder), T.receiver_frames(spark, folder), T.traces(spark, folder))
+
+
+def clock_corrected_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Multipath latency of all traces, wrong clocks included, with each trace's clock offset removed."""
+    corrected = clock.latency_clock_corrected(
+        T.sender_frames(spark, folder), T.receiver_frames(spark, folder), clock_offsets(spark, folder))
+    return corrected.select("trace_id", "dsn", "src_timestamp", "dst", "src_len", "dst_timestamp", "dst_len", "clock_offset", "latency")
+
+
+def round_trip_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Round-trip time of every data frame sent once, timed at the sender alone."""
+    return clock.round_trip_times(T.sender_frames(spark, folder))

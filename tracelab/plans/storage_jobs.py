@@ -7,6 +7,7 @@ returns the written result read back, so what is returned is what was stored.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tracelab.operators import distribution as dist
 from tracelab.operators import journey as jr
 from tracelab.operators import latency as lat
 from tracelab.operators import summary
+from tracelab.operators import throughput as tp
 from tracelab.plans.text_jobs import ingest_to_tables
 from tracelab.session import work_folder
 from tracelab.sinks import tables as table_sinks
@@ -22,6 +24,7 @@ from tracelab.sinks import text as text_sinks
 from tracelab.sources import tables as T
 from tracelab.sources import text_captures as tc
 
+MOST_JOBS = 2**63 - 1
 LATENCY_SCHEMA = (
     "trace_id bigint, dsn bigint, src_timestamp double, dst string, src_len int, "
     "dst_timestamp double, dst_len int, latency double"
@@ -62,9 +65,42 @@ def journey_table_write(spark: SparkSession, folder: str, path: str | None = Non
     return table_sinks.read_partitioned(spark, path, journey.schema)
 
 
-def upsert_frames(spark: SparkSession, folder: str) -> DataFrame:
-    """Both captures merged into a frame table keyed by (end, trace, frame number)."""
-    path = os.path.join(work_folder(spark, "upsert_frames"), "frames")
+def experiment_report(spark: SparkSession, folder: str, path: str | None = None, trace_ids: Sequence[int] | None = None) -> DataFrame:
+    """The whole analysis of an experiment from one stored journey; returns its summary, one row per trace.
+
+    Below ``path`` (by default a new working folder) lie the tables ``journey``,
+    ``paths`` (points of all jobs), ``curves`` (throughput, titled by scheduler),
+    ``src_gaps``, ``dst_gaps`` and ``summary``, all partitioned by trace.  The
+    journey is built once and everything else is read from its table.  With
+    ``trace_ids`` only those traces are analysed, and the files of all others
+    stay as they are.
+    """
+    path = path or work_folder(spark, "experiment_report")
+    chosen = F.lit(True) if trace_ids is None else F.col("trace_id").isin(*trace_ids)
+
+    def stored(name: str, rows: DataFrame) -> DataFrame:
+        table_sinks.write_partitioned(rows, os.path.join(path, name), ["trace_id"])
+        return table_sinks.read_partitioned(spark, os.path.join(path, name), rows.schema).where(chosen)
+
+    journey = stored("journey", jr.journey(T.sender_frames(spark, folder).where(chosen), T.receiver_frames(spark, folder).where(chosen)))
+    labels = T.schedulers(spark, folder).groupBy("trace_id").agg(F.min("scheduler").alias("scheduler"))
+    curves = tp.rolling_throughput(journey, end=float("inf")).join(labels, "trace_id", "left")
+    curves = curves.withColumn("title", F.concat_ws(" ", "scheduler", "title")).drop("scheduler")
+    report = summary.experiment_summary(
+        journey, stored("paths", jr.paths(journey, 1, MOST_JOBS)), stored("curves", curves),
+        stored("src_gaps", tp.interpacket_src(journey)), stored("dst_gaps", tp.interpacket_dst(journey)))
+    report = report.join(labels, "trace_id", "left").select("trace_id", "scheduler", *report.columns[1:])
+    stored("summary", report)
+    return table_sinks.read_partitioned(spark, os.path.join(path, "summary"), report.schema)
+
+
+def upsert_frames(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Both captures merged into a frame table keyed by (end, trace, frame number).
+
+    The table lies at ``path`` (by default a new working folder) and keeps what
+    earlier batches brought; applying a batch again changes nothing.
+    """
+    path = path or os.path.join(work_folder(spark, "upsert_frames"), "frames")
     for end, frames in (("sender", T.sender_frames(spark, folder)), ("receiver", T.receiver_frames(spark, folder))):
         table_sinks.merge_new_keys(spark, frames.withColumn("end", F.lit(end)), path,
                                    keys=["end", "trace_id", "framenumber"], partition_by=["end", "trace_id"])
