@@ -52,6 +52,8 @@ def test_latency_match_survives_restart(spark, small_folder):
         inc.run_latency_match(spark, s, r, out, ckpt)
     got = inc.read_latency_match(spark, out)
     want = lat.latency_multipath(src, dst)
+    table = spark.read.parquet(os.path.join(out, "latency"))
+    assert table.count() == table.select("trace_id", "dsn").distinct().count() > want.count()
     assert _rows(got.select(*want.columns)) == _rows(want)
 
 

@@ -1,10 +1,11 @@
-"""Partitioned parquet tables: per-partition replacement and insert-only merges."""
+"""Partitioned parquet tables: replaced by partition or by key, or grown by new keys."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -36,6 +37,18 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def partitions_of(rows: DataFrame, partition_by: Sequence[str]) -> Column:
+    """Condition that holds in the partitions ``rows`` belong to, stated by value so that a scan skips all others.
+
+    The values name folders that a writer of ``rows`` has to list anyway.
+    """
+    values = rows.agg(*[F.collect_set(c).alias(c) for c in partition_by]).first()
+    condition = F.lit(True)
+    for c in partition_by:
+        condition = condition & (F.col(c).isin(values[c]) | F.col(c).isNull())
+    return condition
+
+
 def merge_new_keys(
     spark: SparkSession,
     batch: DataFrame,
@@ -52,8 +65,25 @@ def merge_new_keys(
     keys = list(keys)
     new = batch.dropDuplicates(keys)
     if _exists(spark, path):
-        existing = spark.read.schema(batch.schema).parquet(path).select(*keys)
-        touched = new.select(*partition_by).distinct()
-        existing = existing.join(touched, list(partition_by), "left_semi")
+        existing = spark.read.schema(batch.schema).parquet(path).where(partitions_of(batch, partition_by)).select(*keys)
         new = new.join(existing, keys, "left_anti")
     new.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
+def replace_keys(
+    spark: SparkSession,
+    batch: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    partition_by: Sequence[str],
+) -> None:
+    """Put the rows of ``batch``, one per key, into the table at ``path`` in place of those with the same keys.
+
+    The touched partitions are rewritten and no others are read, so the table
+    holds one row per key and applying a batch again changes nothing.
+    """
+    rows = batch
+    if _exists(spark, path):
+        existing = read_partitioned(spark, path, batch.schema).where(partitions_of(batch, partition_by))
+        rows = batch.unionByName(existing.join(batch.select(*keys), list(keys), "left_anti"))
+    write_partitioned(rows, path, partition_by)

@@ -4,16 +4,16 @@ Capture tables arrive as files; each job reads them with a file stream
 source (fixed schema, no inference) and keeps its progress and state in a
 checkpoint folder, so a stopped job resumes where it left off.
 
-Results go to tables written with ``foreachBatch``: every micro-batch writes
-the folder ``batch_id=<n>`` of its table with overwrite, so a batch replayed
-after a failure replaces its own output instead of adding to it.  Readers
-take, per key, the row of the newest batch (``latest_rows``).
+Results go to tables keyed by trace and, within it, by segment or window, and
+partitioned by trace.  A micro-batch replaces the rows of its own keys, so one
+replayed after a failure changes nothing, and it reads no traces but its own.
 
 Exactness despite late data: the frames of a trace may arrive hours after
 other traces' frames, so nothing here drops rows by watermark.  Per-segment
-minima are kept in Spark's streaming state; results that depend on a whole
-trace (packets in flight, sliding windows) are recomputed for the traces a
-batch touches, from a raw table the stream appends to.
+minima are kept in Spark's streaming state, on the executors' disks and in the
+checkpoint folder; results that depend on a whole trace (packets in flight,
+sliding windows) are recomputed for the traces a batch touches, from a raw table
+the stream appends to.
 """
 
 from __future__ import annotations
@@ -25,13 +25,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tracelab.functions.ordering import materialize
 from tracelab.operators import journey as jr
 from tracelab.operators import latency as lat
 from tracelab.operators import tap
 from tracelab.operators import throughput as tp
+from tracelab.sinks.tables import partitions_of, read_partitioned, replace_keys, write_partitioned
 from tracelab.sources import text_captures as tc
 
 BATCH = "batch_id"
+LATENCY = ("trace_id long, dsn long, src_timestamp double, dst string, src_len int, dst_timestamp double, "
+           "dst_len int, latency double")
+WINDOWS = "trace_id long, window_start timestamp, bytes long, segments long"
 
 
 def stream_path(path: str) -> str:
@@ -49,34 +54,29 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
     return reader.parquet(stream_path(path))
 
 
-def write_batch(df: DataFrame, base: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, base: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch's rows as ``base/batch_id=<n>``, replacing a replayed batch."""
-    df.write.mode("overwrite").parquet(os.path.join(base, f"{BATCH}={batch_id}"))
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(os.path.join(base, f"{BATCH}={batch_id}"))
 
 
-def _read_batches(spark: SparkSession, base: str, schema: StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.option("basePath", base).parquet(base)
+def _read_batches(spark: SparkSession, base: str) -> DataFrame:
+    return spark.read.option("basePath", base).parquet(base)
 
 
-def latest_rows(spark: SparkSession, base: str, keys: Sequence[str]) -> DataFrame:
-    """Per key, the row written by the newest batch (``max_by``, combined map side)."""
-    all_rows = _read_batches(spark, base)
-    cols = [c for c in all_rows.columns if c not in (*keys, BATCH)]
-    return (
-        all_rows.groupBy(*keys)
-        .agg(F.max_by(F.struct(*cols), F.col(BATCH)).alias("_r"))
-        .select(*keys, "_r.*")
-    )
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Let the streams started next hold their state in RocksDB instead of the executors' heap."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
 
+def for_each_batch(apply: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """``apply`` on every batch that has rows; the batch is stored first, so its state is updated once."""
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
+        if not batch.isEmpty():
+            apply(batch, batch_id)
 
-def latest_groups(spark: SparkSession, base: str, group: Sequence[str]) -> DataFrame:
-    """All rows of each group as written by the newest batch that wrote the group."""
-    all_rows = _read_batches(spark, base)
-    newest = all_rows.groupBy(*group).agg(F.max(BATCH).alias(BATCH))
-    return all_rows.join(newest, [*group, BATCH], "left_semi").drop(BATCH)
+    return each
 
 
 def _run(query_builder, checkpoint: str, once: bool = True):
@@ -108,31 +108,32 @@ def latency_match_stream(src: DataFrame, dst: DataFrame) -> DataFrame:
 
 
 def run_latency_match(spark: SparkSession, src: DataFrame, dst: DataFrame, out: str, checkpoint: str,
-                      once: bool = True):
-    """Run the streaming match; the per-segment minima land in ``out/segments``."""
-    base = os.path.join(out, "segments")
-    agg = latency_match_stream(src, dst)
-    builder = agg.writeStream.outputMode("update").foreachBatch(lambda df, i: write_batch(df, base, i))
-    return _run(builder, checkpoint, once)
-
+                      once: bool = True, max_delay: float = lat.MAX_DELAY):
+    """Run the streaming match into the table ``out/latency``, which has one row per (trace_id, dsn).
 
-def read_latency_match(spark: SparkSession, out: str, max_delay: float = lat.MAX_DELAY) -> DataFrame:
-    """Latency rows from the current per-segment minima (same rule as the batch job)."""
-    seg = latest_rows(spark, os.path.join(out, "segments"), ["trace_id", "dsn"])
+    ``latency`` is null until both ends have the segment, and while its delay is
+    outside the band of the batch job.
+    """
+    keep_state_on_disk(spark)
     delay = F.col("dst_timestamp") - F.col("src_timestamp")
-    return seg.where(
-        F.col("src_timestamp").isNotNull() & F.col("dst_timestamp").isNotNull() & (delay > 0) & (delay < max_delay)
-    ).select("trace_id", "dsn", "src_timestamp", "dst", "src_len", "dst_timestamp", "dst_len",
-             delay.alias("latency"))
+    rows = latency_match_stream(src, dst).withColumn("latency", F.when((delay > 0) & (delay < max_delay), delay))
+    table = os.path.join(out, "latency")
+    put = for_each_batch(lambda batch, _: replace_keys(spark, batch, table, ["trace_id", "dsn"], ["trace_id"]))
+    return _run(rows.writeStream.outputMode("update").foreachBatch(put), checkpoint, once)
+
+
+def read_latency_match(spark: SparkSession, out: str) -> DataFrame:
+    """The matched segments, as the batch job returns them."""
+    return read_partitioned(spark, os.path.join(out, "latency"), StructType.fromDDL(LATENCY)).where("latency is not null")
 
 
 # --- goodput of first receptions in one-second windows -------------------------------------
 
 def run_goodput_windows(spark: SparkSession, dst: DataFrame, out: str, checkpoint: str, once: bool = True):
-    """Keep the first reception per (trace, dsn) as streaming state; after each batch,
-    rewrite the one-second windows of the traces it touched."""
-    firsts_base = os.path.join(out, "first_receptions")
-    windows_base = os.path.join(out, "windows")
+    """Keep the first reception per (trace, dsn) as streaming state and in the table
+    ``out/first_receptions``; after each batch, rewrite the windows of the traces it touched."""
+    keep_state_on_disk(spark)
+    firsts_table, windows_table = os.path.join(out, "first_receptions"), os.path.join(out, "windows")
     data = (F.col("proto") == 6) & F.col("dsn").isNotNull() & (F.col("framelen") > 0)
     firsts = (
         dst.where(data)
@@ -142,14 +143,11 @@ def run_goodput_windows(spark: SparkSession, dst: DataFrame, out: str, checkpoin
     )
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, firsts_base, batch_id)
-        touched = batch.select("trace_id").distinct()
-        current = latest_rows(batch.sparkSession, firsts_base, ["trace_id", "dsn"]).join(
-            touched, "trace_id", "left_semi")
-        write_batch(goodput_windows(current), windows_base, batch_id)
+        replace_keys(spark, batch, firsts_table, ["trace_id", "dsn"], ["trace_id"])
+        touched = read_partitioned(spark, firsts_table, batch.schema).where(partitions_of(batch, ["trace_id"]))
+        write_partitioned(goodput_windows(touched), windows_table, ["trace_id"])
 
-    builder = firsts.writeStream.outputMode("update").foreachBatch(each)
-    return _run(builder, checkpoint, once)
+    return _run(firsts.writeStream.outputMode("update").foreachBatch(for_each_batch(each)), checkpoint, once)
 
 
 def goodput_windows(first_receptions: DataFrame) -> DataFrame:
@@ -163,7 +161,7 @@ def goodput_windows(first_receptions: DataFrame) -> DataFrame:
 
 
 def read_goodput_windows(spark: SparkSession, out: str) -> DataFrame:
-    return latest_groups(spark, os.path.join(out, "windows"), ["trace_id"])
+    return read_partitioned(spark, os.path.join(out, "windows"), StructType.fromDDL(WINDOWS))
 
 
 # --- whole-trace results recomputed for touched traces ----------------------------------------
@@ -179,8 +177,8 @@ def run_per_trace(
     """Append every stream's rows to a raw table and recompute ``compute`` for touched traces.
 
     Several inputs are unioned into one stream tagged with ``_input``; the raw
-    rows of each batch are written idempotently under ``out/raw``; the result
-    for the traces of the batch goes to ``out/result``.
+    rows of each batch are written idempotently under ``out/raw``, by trace; the
+    result replaces that of the batch's traces in the table ``out/result``.
     """
     raw_base = os.path.join(out, "raw")
     result_base = os.path.join(out, "result")
@@ -194,20 +192,18 @@ def run_per_trace(
     schemas = {name: df.schema for name, df in streams.items()}
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, raw_base, batch_id)
-        touched = batch.select("trace_id").distinct()
-        raw = _read_batches(batch.sparkSession, raw_base).drop(BATCH).join(touched, "trace_id", "left_semi")
-        inputs = {
-            n: raw.where(F.col("_input") == n).select(*[f.name for f in schemas[n].fields]) for n in names
-        }
-        write_batch(compute(inputs), result_base, batch_id)
-
-    builder = tagged.writeStream.outputMode("append").foreachBatch(each)
-    return _run(builder, checkpoint, once)
+        write_batch(batch, raw_base, batch_id, ["trace_id"])
+        touched = _read_batches(spark, raw_base).where(partitions_of(batch, ["trace_id"]))
+        inputs = {n: touched.where(F.col("_input") == n).select(*[F.col(f.name).cast(f.dataType) for f in schemas[n].fields])
+                  for n in names}
+        write_partitioned(compute(inputs), result_base, ["trace_id"])
+
+    return _run(tagged.writeStream.outputMode("append").foreachBatch(for_each_batch(each)), checkpoint, once)
 
 
 def read_per_trace(spark: SparkSession, out: str) -> DataFrame:
-    return latest_groups(spark, os.path.join(out, "result"), ["trace_id"])
+    rows = spark.read.parquet(os.path.join(out, "result"))
+    return rows.withColumn("trace_id", F.col("trace_id").cast("long"))
 
 
 def inflight_of(inputs: dict[str, DataFrame]) -> DataFrame:
@@ -237,7 +233,7 @@ def run_capture_ingest(spark: SparkSession, lines: DataFrame, out: str, checkpoi
         write_batch(tc.ingest_frames(batch), frames_base, batch_id)
         write_batch(tc.malformed_lines(batch), quarantine_base, batch_id)
 
-    builder = lines.writeStream.outputMode("append").foreachBatch(each)
+    builder = lines.writeStream.outputMode("append").foreachBatch(for_each_batch(each))
     return _run(builder, checkpoint, once)
 
 
