@@ -2,6 +2,7 @@
 import zlib
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -63,3 +64,16 @@ def test_a_label_sample_is_bounded_and_keeps_both_classes(spark, docs):
     labels = spark.createDataFrame([(i, i % 2) for i in range(100)] * 2 + [(None, 1), (5, None)], "doc_id long, toxic int")
     got = common.labelled_sample(docs([(i, "x") for i in range(100)]), labels, "toxic", 7).collect()
     assert sorted(r.toxic for r in got) == [0] * 7 + [1] * 7
+
+
+def test_the_bound_on_shared_shingles_holds():
+    rnd = np.random.default_rng(4)
+    pool = rnd.integers(0, 2**64, 200_000, np.uint64)
+    sets = [rnd.choice(pool[: 10 * n], n, replace=False) for n in (1, 30, 30, 500, 500, 15_000, 20_000, 20_000)]
+    sets += [np.concatenate([sets[3][:450], sets[4][:60]]), np.arange(1, 400, dtype=np.uint64)]  # the last all begin with one byte
+    sets += [sets[-1][:300]]
+    profiles = near_duplicates.profile.func(pd.Series([x.view(np.int64) for x in sets]))
+    i, j = np.triu_indices(len(sets))
+    bounds = near_duplicates.most_shared(np.frombuffer(b"".join(profiles), np.uint8).reshape(-1, 256), i, j)
+    shared = [len(np.intersect1d(sets[a], sets[b])) for a, b in zip(i, j)]
+    assert (bounds >= shared).all() and bounds[(i == 3) & (j == 8)][0] < 500

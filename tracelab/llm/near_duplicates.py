@@ -12,8 +12,10 @@ Equal shingle sets are one node from the start.  Under each key, the nodes are
 first compared with the most central one, which connects large groups of copies
 with few comparisons.  What then still lies in different components under a
 common key is compared in blocks of bounded size.  A block gives each close pair
-once, and only if the shingles that others have too are enough for a link, so that
-large groups of edited copies give few pairs.  Links are confirmed on the full sets.
+once, and only if the two sets can share enough for a link: ``profile`` counts a
+set's shingles by their first byte, and no two sets share more than the smaller
+count of every byte.  So large groups of edited copies give few pairs, and no link
+is lost.  Links are confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import BinaryType, IntegerType
 
 from tracelab.session import checkpoint_root
 
@@ -124,6 +126,22 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return texts.select("doc_id", hashes("text").alias("shingles")).checkpoint()
 
 
+@F.pandas_udf(BinaryType())
+def profile(shingles: pd.Series) -> pd.Series:
+    """256 bytes: how many hashes of a set begin with each byte, 255 standing for more as well."""
+    first = lambda x: (np.asarray(x, np.int64).view(np.uint64) >> np.uint64(56)).astype(np.int64)
+    return shingles.map(lambda x: np.minimum(np.bincount(first(x), minlength=256), 255).astype(np.uint8).tobytes())
+
+
+def most_shared(profiles: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Upper bound of the shingles that the sets ``i`` and ``j`` share (no bound where a count is 255)."""
+    out = np.empty(len(i), np.int64)
+    for k in range(0, len(i), 20_000):
+        least = np.minimum(profiles[i[k : k + 20_000]], profiles[j[k : k + 20_000]])
+        out[k : k + 20_000] = np.where((least == 255).any(1), np.iinfo(np.int32).max, least.sum(1, dtype=np.int64))
+    return out
+
+
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose shingle ``sets`` share ``percent`` of their union or more."""
     @F.pandas_udf("boolean")
@@ -144,8 +162,8 @@ def close_pairs(rows: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of nodes that share a key, lie in different components and may be linked.
 
     ``rows`` has key, slot (the key's place in ``index_keys``), nodes (how many the
-    key has), node, component, signature, n_shingles and n_common, the number of
-    shingles that any other node has too.  Each pair comes once, under its first key.
+    key has), node, component, signature, profile, n_shingles and n_common, the
+    number of shingles that any other node has too.  Each pair comes once, under its first key.
     """
     kind = rows.schema["node"].dataType.simpleString()
     blocks = F.ceil(F.col("nodes") / BLOCK).cast("int")
@@ -165,7 +183,10 @@ def close_pairs(rows: DataFrame, percent: int) -> DataFrame:
         apart = (signatures[i] != signatures[j]).sum(2)
         first = (apart[:, :chunk] > 1).all(1) & ((apart[:, chunk] == 1) | (place == 0))
         chosen = first & (apart.sum(1) <= FARTHEST)
-        i, j = node[i[chosen]], node[j[chosen]]
+        i, j = i[chosen], j[chosen]
+        profiles = np.frombuffer(b"".join(table["profile"].to_pylist()), np.uint8).reshape(-1, 256)
+        linked = (100 + percent) * most_shared(profiles, i, j) >= percent * (n[i] + n[j])
+        i, j = node[i[linked]], node[j[linked]]
         return pa.table({"a": np.minimum(i, j), "b": np.maximum(i, j)})
 
     return placed.groupBy("key", "slot", "low", "high").applyInArrow(compare, f"a {kind}, b {kind}")
@@ -231,8 +252,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     sets = shingle_sets(docs, rest.select(F.col("node").alias("doc_id")))
     alone = (sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
              .agg(F.count("*").alias("n"), F.min("doc_id").alias("node")).where("n = 1").groupBy("node").agg(F.count("*").alias("alone")))
-    detail = sets.select(F.col("doc_id").alias("node"), F.size("shingles").alias("n_shingles")).join(alone, "node", "left").select(
-        "node", "n_shingles", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("n_common"))
+    detail = sets.select(F.col("doc_id").alias("node"), F.size("shingles").alias("n_shingles"), profile("shingles").alias("profile")).join(alone, "node", "left").select(
+        "node", "n_shingles", "profile", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("n_common"))
     apart = close_pairs(rest.join(detail, "node").join(signatures, "node"), percent)
     more = confirm(apart.join(compared, ["a", "b"], "left_anti"), sets, percent)
     labels = components(labels.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
