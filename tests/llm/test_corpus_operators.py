@@ -8,6 +8,7 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -49,6 +50,13 @@ def test_toxicity_finds_unseen_forms_of_known_stems(spark, docs):
     assert got[1] >= 0.7 and max(got[2], got[3], got[4]) < 0.7
 
 
+def test_ordinary_words_speak_against_toxicity():
+    counts = pd.DataFrame([("^^^^^a", 40, 0), ("^^^^^b", 0, 40), ("^^^^^c", 20, 20)], columns=["gram", "toxic", "ordinary"])
+    scorer = toxicity.estimate(counts).scorer()
+    bad, good, both = (toxicity.evidence(scorer, x) for x in ("a", "b", "a b"))
+    assert good < 0 < bad and good < both < bad and toxicity.evidence(scorer, "c") == toxicity.evidence(scorer, None) == 0
+
+
 def test_encoding_equals_the_tokenizer(spark, docs):
     path = bpe.tokenizer_path("word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)

@@ -4,10 +4,11 @@ Two character models of order ``ORDER``, one of toxic and one of ordinary
 documents, give each word two log-likelihoods.  Both discount their own counts
 and back off to the same model, a Kneser-Ney model of the pooled classes, so
 that a rare expression is judged by the spellings it shares with known ones and
-an entirely new one counts for neither side.  Only words far likelier in toxic
-documents are evidence; a document's evidence is their excess over its distinct
-words, normalised by the root of how many there are, and becomes a probability
-through a logistic curve fitted on documents kept out of the counts.
+an entirely new one counts for neither side.  Words clearly likelier in one class
+are evidence for it, toxic or ordinary; a document's evidence is the sum of both
+over its distinct words, normalised by the root of how many there are, and becomes
+a probability through a logistic curve fitted on documents kept out of the counts.
+The final counts take in those documents too.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ DISCOUNT = 0.75
 # Weight of the pooled model, in characters seen after a context.
 STRENGTH = 5.0
 # Log-likelihood difference from which a word is evidence, and words added to a document's length.
-EVIDENT = 3.0
+EVIDENT = 2.0
 ADDED_WORDS = 20
 # Labelled documents of each class that are enough to fit a model on.
 TRAINING_DOCS_PER_CLASS = 6000
@@ -43,14 +44,14 @@ class ToxicityModel:
         self.grams, self.contexts, self.slope, self.offset = grams, contexts, slope, offset
 
     def excess(self, word: str) -> float:
-        """Log-likelihood difference of ``word`` above ``EVIDENT`` (0 below it)."""
+        """Log-likelihood difference of ``word``, drawn towards 0 by ``EVIDENT``; below 0 for an ordinary word."""
         marked = "^" * (ORDER - 1) + word + "$"
         total = 0.0
         for i in range(len(marked) - ORDER + 1):
             gram = marked[i : i + ORDER]
             value = self.grams.get(gram)
             total += self.contexts.get(gram[:-1], 0.0) if value is None else value
-        return max(total - EVIDENT, 0.0)
+        return math.copysign(max(abs(total) - EVIDENT, 0.0), total)
 
     def scorer(self) -> WordScores:
         return WordScores({}, np.zeros((0, 1)), self.excess)
@@ -132,16 +133,19 @@ def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> Toxi
         return ToxicityModel({}, {}, 0.0, -1000.0)
     # by a hash of the text, so that copies of a text are on one side
     sample = rows.withColumn("kept_out", F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_SHARE)) == 0)
-    words = (sample.where("not kept_out")
-             .select("toxic", F.explode(F.array_distinct(
+    # distinct words of each class, in all documents and in those that are not kept out
+    toxic, counted = F.col("toxic"), (~F.col("kept_out")).cast("int")
+    sums = {"toxic": toxic, "ordinary": 1 - toxic, "toxic_part": toxic * counted, "ordinary_part": (1 - toxic) * counted}
+    words = (sample.select("toxic", "kept_out", F.explode(F.array_distinct(
                  F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1))).alias("word"))
-             .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")))
+             .groupBy("word").agg(*[F.sum(value).alias(name) for name, value in sums.items()]))
     marked = F.concat(F.lit("^" * (ORDER - 1)), "word", F.lit("$"))
     grams = F.transform(F.sequence(F.lit(1), F.length("word") + 1), lambda i: F.substring(marked, i, ORDER))
-    counts = (words.select("toxic", "ordinary", F.explode(grams).alias("gram"))
-              .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).toPandas())
-    model = estimate(counts)
-    shared = labelled.sparkSession.sparkContext.broadcast(model)
+    counts = (words.select(*sums, F.explode(grams).alias("gram"))
+              .groupBy("gram").agg(*[F.sum(name).alias(name) for name in sums]).toPandas())
+    part = counts[["gram", "toxic_part", "ordinary_part"]].set_axis(["gram", "toxic", "ordinary"], axis=1)
+    part = estimate(part[part["toxic"] + part["ordinary"] > 0])
+    shared = labelled.sparkSession.sparkContext.broadcast(part)
 
     @F.pandas_udf("double")
     def measure(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -150,6 +154,7 @@ def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic") -> Toxi
             yield pd.Series([evidence(scorer, x) for x in texts], dtype=float)
 
     seen = sample.where("kept_out").select("toxic", measure("text").alias("x")).toPandas()
+    model = estimate(counts)
     if seen["toxic"].nunique() == 2:
         model.slope, model.offset = fit_curve(seen["x"].to_numpy(), seen["toxic"].to_numpy(float))
     return model
