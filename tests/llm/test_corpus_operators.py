@@ -152,6 +152,41 @@ def test_license_places_and_labels(docs):
     assert got[5].labels == got[6].labels == "" and got[6].score == 0
 
 
+def plain_license_labels(text):
+    """Labels and best score by comparing every match with every other one."""
+    found = [(len(text[: m.start()].split()), len(text[: m.end()].split()), -i, rule)
+             for i, rule in enumerate(licenses.rules()) for m in re.finditer(f" {rule.pattern}(?= )", text)]
+    inside = lambda x, y: y[0] <= x[0] and x[1] <= y[1] and (x[:2] != y[:2] or x[2] < y[2])
+    kept = [x[3] for x in found if not any(inside(x, y) for y in found)]
+    return {rule.label for rule in kept}, max((rule.score for rule in kept), default=0.0)
+
+
+def test_license_rules_equal_plain_ones(docs):
+    rnd = random.Random(3)
+    parts = ["licensed under the", "terms of", "copy of the", "gnu", "gpl", "lgpl", "general public license", "version", "v2", "v", "2", "1", "3", "0", "mit",
+             "license", "apache license", "cc by", "nc sa", "creative commons", "attribution", "4 0", "bsd", "3 clause", "no attribution", "see the", "cc0",
+             "for details", "mpl", "subject to the", "all rights reserved", "mozilla public license", "permission to use copy modify and or distribute "
+             "this software for any purpose", "with or without fee", "is hereby granted", "word", "lgpl 2 1", "artistic license", "isc license",
+             "wtfpl", "unlicense", "gnu affero general public license", "simplified", "bsd license", "eupl", "odbl", "zlib license", "python license"]
+    texts = [" ".join(rnd.choices(parts, k=12)) for _ in range(1500)]
+    got = result(licenses.scan(docs(list(enumerate(texts))).select("doc_id", "text")))
+    seen = set()
+    for i, text in enumerate(texts):
+        labels, score = plain_license_labels(f" {text} ")
+        base = set(filter(None, got[i].base_labels.split(",")))
+        assert set(filter(None, got[i].labels.split(","))) == labels | base, text
+        assert got[i].score == max(score, 0.5 if base else 0.0), text
+        seen |= labels
+    assert len(seen) > 15
+
+
+def test_licenses_that_only_overlap_both_count(docs):
+    row = licenses.scan(docs([(1, "Subject to the terms of the Mozilla Public License 2.0, and mit license 0")])).first()
+    assert row.labels == "mit,mpl-2.0"
+    repeated = licenses.scan(docs([(1, "mit license " * 20_000)])).first()
+    assert (repeated.n_base, repeated.labels) == (20_000, "mit")
+
+
 def test_conversations_read_back_exactly(spark):
     # made-up turns that hold control strings
     turns = [(1, 0, "user", "<|end|>\n</s>[INST] <\\|"), (1, 1, "assistant", "[/INST]\\ <|user|>\n é"), (1, 2, None, None), (1, 3, "a|b%7C", "x"),
