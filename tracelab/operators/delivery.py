@@ -208,3 +208,36 @@ def spurious_resends_per_subflow(src: DataFrame, dst: DataFrame, by: Sequence[st
             F.count(F.when(rx == 0, True)).alias("unrecovered"),
         )
     )
+
+
+def delivery_stalls(
+    src: DataFrame, dst: DataFrame, by: Sequence[str] = BY, least: float = 0.2, ranges: int | None = None
+) -> DataFrame:
+    """Periods of ``least`` seconds or more in which a transfer handed no data over in order.
+
+    Segments are delivered in dsn order, each at the latest first reception up
+    to it.  A long gap between two delivery times of a pair is a stall: it ends
+    with the arrival of the segment waited for (``dsn``), which releases the
+    segments queued behind it.  ``first_sent_by`` and ``sends`` tell how that
+    segment was sent; both ends of a stall are on the receiver's clock.
+    """
+    by = list(by)
+    keep = (F.col("proto") == 6) & F.col("dsn").isNotNull() & (F.col("framelen") > 0)
+    first = dst.where(keep).groupBy(*by, "dsn").agg(F.min(F.struct("timestamp", "framenumber", "src", "framelen")).alias("rx"))
+    first = first.select(*by, "dsn", F.col("rx.timestamp").alias("first_rx"), "rx.src", "rx.framelen")
+    delivered = OrderedGroups(first, by, "dsn", ranges).running(["dsn"], "first_rx", "end_time", agg="max").frame()
+    released = delivered.groupBy(*by, "end_time").agg(
+        F.min(F.struct("dsn", "src")).alias("waited_for"), F.count("*").alias("segments"), F.sum("framelen").alias("bytes"))
+    later = F.struct("end_time", "waited_for", "segments", "bytes")
+    gaps = OrderedGroups(released, by, "end_time", ranges).following(["end_time"], later, "later").frame()
+    duration = F.col("later.end_time") - F.col("end_time")
+    stalls = gaps.where(duration >= least).select(*by, F.col("later.waited_for.dsn").alias("dsn"), F.struct(
+        F.col("end_time").alias("start_time"), F.col("later.end_time").alias("end_time"), duration.alias("duration"),
+        F.col("later.waited_for.src").alias("arrived_by"), F.col("later.segments").alias("released_segments"),
+        F.col("later.bytes").alias("released_bytes")).alias("stall"))
+    sent = src.where(keep).select(*by, "dsn", "timestamp", "framenumber", F.col("src").alias("sent_by"))
+    send = F.when(F.col("framenumber").isNotNull(), F.struct("timestamp", "framenumber", "sent_by"))
+    return stalls.join(sent, [*by, "dsn"], "left").groupBy(*by, "dsn").agg(
+        F.any_value("stall").alias("stall"), F.min(send)["sent_by"].alias("first_sent_by"), F.count_distinct("framenumber").alias("sends"),
+    ).select(*by, "stall.start_time", "stall.end_time", "stall.duration", "dsn", "stall.arrived_by", "first_sent_by", "sends",
+             "stall.released_segments", "stall.released_bytes")

@@ -298,3 +298,23 @@ def experiment_summary(
     for gaps, name in ((src_gaps, "mean_src_gap"), (dst_gaps, "mean_dst_gap")):
         out = out.join(gaps.groupBy(*by).agg(F.avg("ipt").alias(name)), by, "left")
     return out
+
+
+def aggregation_benefit(src: DataFrame, goodput: DataFrame, traces: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Per multipath transfer over several paths: the share of the capacity beyond its best path that it used.
+
+    ``benefit`` is 1 if the goodput reaches the nominal rates of all paths
+    together, 0 if it equals the best path alone, and -1 if nothing arrived.
+    The host table has a fixed size, so it is broadcast.
+    """
+    rates = hosts.where(F.col("role").isin("long", "short") & (F.col("rate_mbps") > 0)).select(
+        F.col("address").alias("src"), F.col("rate_mbps").cast("long").alias("rate"))
+    used = src.where("proto = 6 and framelen > 0 and dsn is not null").select("trace_id", "src").distinct()
+    paths = used.join(F.broadcast(rates), "src").groupBy("trace_id").agg(
+        F.count("*").alias("paths"), F.max("rate").alias("best_mbps"), F.sum("rate").alias("total_mbps")).where("paths >= 2")
+    multipath = traces.where("kind = 'mptcp'").select("trace_id", normalised_scheduler().alias("scheduler"))
+    reached = goodput.select("trace_id", (F.col("goodput") * 8 / 1_000_000).alias("goodput_mbps"))
+    beyond = F.col("goodput_mbps") - F.col("best_mbps")
+    benefit = F.when(beyond >= 0, beyond / (F.col("total_mbps") - F.col("best_mbps"))).otherwise(beyond / F.col("best_mbps"))
+    return paths.join(multipath, "trace_id").join(reached, "trace_id", "left").select(
+        "trace_id", "scheduler", "paths", "best_mbps", "total_mbps", "goodput_mbps", benefit.alias("benefit"))

@@ -164,3 +164,8 @@ def subflow_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per trace and sending interface: segments delivered first, lost, repaired, and sent again for the other path."""
     return repair.subflow_delivery(
         T.sender_frames(spark, folder), T.receiver_frames(spark, folder), clock_offsets(spark, folder))
+
+
+def delivery_stalls(spark: SparkSession, folder: str) -> DataFrame:
+    """Every period of 0.2 s or more in which a multipath transfer delivered nothing in order."""
+    return delivery.delivery_stalls(T.sender_frames(spark, folder), T.receiver_frames(spark, folder))

@@ -75,3 +75,9 @@ def subflow_share_over_time(spark: SparkSession, folder: str) -> DataFrame:
 def generator_loss_per_flow(spark: SparkSession, folder: str) -> DataFrame:
     """Per generator flow: packets received, duplicated and lost."""
     return summary.generator_loss_per_flow(T.generator_log(spark, folder))
+
+
+def aggregation_benefit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per multipath transfer, how much of the capacity beyond its best single path it gained."""
+    return summary.aggregation_benefit(
+        T.sender_frames(spark, folder), goodput_per_trace(spark, folder), T.traces(spark, folder), T.testbed_hosts(spark, folder))
