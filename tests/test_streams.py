@@ -94,6 +94,27 @@ def test_goodput_windows_count_every_first_reception(spark, small_folder):
     assert _rows(got.select(*want.columns)) == _rows(want)
 
 
+def _many_traces(spark, folder):
+    """Made-up frames of 20 traces with 50 segments each, as a stream."""
+    rows = spark.range(1000).selectExpr(
+        "id % 20 as trace_id", "id as framenumber", "cast(id as double) / 100 as timestamp", "'10.0.0.2' as dst", "6 as proto",
+        "1000 as framelen", "id as dsn", "1L as dack")
+    rows.write.parquet(folder)
+    return inc.read_stream(spark, folder, rows.schema)
+
+
+def _files_per_trace(table):
+    return {len([f for f in os.listdir(os.path.join(table, d)) if f.endswith(".parquet")])
+            for d in os.listdir(table) if d.startswith("trace_id=")}
+
+
+def test_goodput_stream_writes_one_file_per_small_trace(spark, tmp_path):
+    out = str(tmp_path / "out")
+    inc.run_goodput_windows(spark, _many_traces(spark, str(tmp_path / "in")), out, str(tmp_path / "ckpt"))
+    assert _files_per_trace(os.path.join(out, "first_receptions")) == _files_per_trace(os.path.join(out, "windows")) == {1}
+    assert inc.read_goodput_windows(spark, out).agg(F.sum("segments")).first()[0] == 1000
+
+
 def test_generator_latency_and_capture_ingest_streams(spark, small_folder):
     work = tempfile.mkdtemp(prefix="stream-test-")
     log = T.generator_log(spark, small_folder)
