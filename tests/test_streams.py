@@ -115,6 +115,15 @@ def test_goodput_stream_writes_one_file_per_small_trace(spark, tmp_path):
     assert inc.read_goodput_windows(spark, out).agg(F.sum("segments")).first()[0] == 1000
 
 
+def test_latency_stream_writes_one_file_per_small_trace(spark, tmp_path):
+    sent, received = (_many_traces(spark, str(tmp_path / end)) for end in ("sender", "receiver"))
+    received = received.withColumn("timestamp", F.col("timestamp") + 0.5)
+    out = str(tmp_path / "out")
+    inc.run_latency_match(spark, sent, received, out, str(tmp_path / "ckpt"))
+    assert _files_per_trace(os.path.join(out, "latency")) == {1}
+    assert inc.read_latency_match(spark, out).count() == 1000
+
+
 def test_generator_latency_and_capture_ingest_streams(spark, small_folder):
     work = tempfile.mkdtemp(prefix="stream-test-")
     log = T.generator_log(spark, small_folder)
