@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tracelab.operators import distribution as dist
 from tracelab.operators import journey as jr
 from tracelab.operators import latency as lat
+from tracelab.plans import storage_jobs
 from tracelab.sinks import tables as table_sinks
 from tracelab.sinks import text as text_sinks
 from tracelab.sources import tables as T
@@ -64,6 +65,15 @@ def test_journey_table_rerun_replaces_one_trace(spark, small_folder):
     assert _rows(back) == _rows(journey)
 
 
+def test_small_partitions_are_written_by_several_tasks(spark, tmp_path, small_folder):
+    storage_jobs.experiment_report(spark, small_folder, str(tmp_path))
+    for table in ("summary", "curves"):
+        files = [f for _, _, names in os.walk(tmp_path / table) for f in names if f.endswith(".parquet")]
+        traces = [d for d in os.listdir(tmp_path / table) if d.startswith("trace_id=")]
+        assert len(files) == len(traces)
+        assert len({f.split("-")[1] for f in files}) > 1  # part-<task>-...
+
+
 def test_upsert_is_idempotent_in_any_split_and_order(spark, small_folder):
     frames = T.sender_frames(spark, small_folder).withColumn("end", F.lit("sender"))
     keys = ["end", "trace_id", "framenumber"]
