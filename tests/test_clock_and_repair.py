@@ -28,6 +28,13 @@ def test_a_wrong_receiver_clock_changes_no_latency(spark, ahead):
     assert got == pytest.approx({1: 0.03, 2: 0.04, 3: 0.1}, abs=1e-6)
 
 
+def test_frames_of_both_captures_are_matched_without_a_join(spark, capsys):
+    frames = spark.createDataFrame([frame(1, 1.0)], FRAME)
+    clock.clock_offsets(frames, frames, spark.createDataFrame([(1, D)], "trace_id long, server string")).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert joins and not any("tcpseq" in line for line in joins)
+
+
 def test_without_traffic_back_there_is_no_offset(spark):
     src, dst = spark.createDataFrame([frame(1, 1.0)], FRAME), spark.createDataFrame([frame(1, 1.5)], FRAME)
     offsets = clock.clock_offsets(src, dst, spark.createDataFrame([(1, D)], "trace_id long, server string"))

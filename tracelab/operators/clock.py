@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelab.functions.ordering import OrderedGroups
@@ -33,11 +33,14 @@ def clock_offsets(src: DataFrame, dst: DataFrame, servers: DataFrame, by: Sequen
     by = list(by)
     keys = [*by, *FLOW, "tcpseq", "tcpack"]
 
-    def earliest(frames: DataFrame, name: str) -> DataFrame:
-        return frames.where("proto = 6").groupBy(*keys).agg(F.min("timestamp").alias(name))
+    def seen(frames: DataFrame, sent: Column, received: Column) -> DataFrame:
+        return frames.where("proto = 6").dropna(subset=keys).select(*keys, sent.alias("_sent"), received.alias("_received"))
 
-    matched = earliest(src, "_sent").join(earliest(dst, "_received"), keys)
-    matched = matched.join(servers.select(*by, "server").distinct(), by)
+    # one aggregate of both captures matches the frames: neither has to be held sorted for a join
+    never = F.lit(None).cast("double")
+    both = seen(src, F.col("timestamp"), never).unionByName(seen(dst, never, F.col("timestamp")))
+    matched = both.groupBy(*keys).agg(F.min("_sent").alias("_sent"), F.min("_received").alias("_received"))
+    matched = matched.where("_sent is not null and _received is not null").join(servers.select(*by, "server").distinct(), by)
     difference = F.col("_received") - F.col("_sent")
     outward = F.col("dst") == F.col("server")
     intervals = (
