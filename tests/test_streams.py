@@ -124,6 +124,22 @@ def test_latency_stream_writes_one_file_per_small_trace(spark, tmp_path):
     assert inc.read_latency_match(spark, out).count() == 1000
 
 
+def test_segment_minima_are_kept_in_the_table_alone(spark, tmp_path):
+    """A later batch lowers them, whatever it repeats, and no streaming state holds them a second time."""
+    out, ckpt, inbox = str(tmp_path / "out"), str(tmp_path / "ckpt"), str(tmp_path / "in")
+    sent = _many_traces(spark, str(tmp_path / "sent"))
+    frames = spark.read.parquet(str(tmp_path / "sent"))
+    for late in (0.75, 0.25, 0.5):  # the earliest reception arrives in the second batch
+        frames.withColumn("timestamp", F.col("timestamp") + late).write.mode("append").parquet(inbox)
+        received = inc.read_stream(spark, inbox, frames.schema)
+        inc.run_latency_match(spark, sent, received, out, ckpt)
+        inc.run_goodput_windows(spark, received, out, ckpt + "-windows")
+    got = inc.read_latency_match(spark, out)
+    assert got.count() == 1000 and got.where("abs(latency - 0.25) > 1e-9").isEmpty()
+    assert inc.read_goodput_windows(spark, out).agg(F.sum("segments")).first()[0] == 1000
+    assert not os.path.exists(os.path.join(ckpt, "state")) and not os.path.exists(os.path.join(ckpt + "-windows", "state"))
+
+
 def test_generator_latency_and_capture_ingest_streams(spark, small_folder):
     work = tempfile.mkdtemp(prefix="stream-test-")
     log = T.generator_log(spark, small_folder)
