@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from test_edge_cases import FRAME, D, L, S, frame
+from tracelab.functions import ordering
 from tracelab.operators import clock, repair
 from tracelab.plans import storage_jobs
 from tracelab.sources import tables as T
@@ -66,6 +67,15 @@ def test_a_loss_is_repaired_by_the_other_path(spark):
     assert [report[S][x] for x in names] == [2, 2, 2, 2, 0, 0, 1, 0.0]
 
 
+def test_larger_captures_are_matched_by_more_tasks(spark, capsys, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_A_TASK", 10)
+    frames = spark.createDataFrame([frame(i, float(i), dsn=i, tcpseq=i) for i in range(1, 201)], FRAME)
+    offsets = clock.clock_offsets(frames, frames, spark.createDataFrame([(1, D)], "trace_id long, server string"))
+    repair.subflow_delivery(frames, frames, offsets).explain()
+    deals = [line for line in capsys.readouterr().out.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert len(deals) == 2 and all(", 40)" in line for line in deals)
+
+
 def files(path):
     return {os.path.join(d, f): os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelab.functions.ordering import OrderedGroups
+from tracelab.functions.ordering import OrderedGroups, tasks_for
 from tracelab.operators.latency import MAX_DELAY, first_times
 
 BY = ("trace_id",)
@@ -36,10 +36,12 @@ def clock_offsets(src: DataFrame, dst: DataFrame, servers: DataFrame, by: Sequen
     def seen(frames: DataFrame, sent: Column, received: Column) -> DataFrame:
         return frames.where("proto = 6").dropna(subset=keys).select(*keys, sent.alias("_sent"), received.alias("_received"))
 
-    # one aggregate of both captures matches the frames: neither has to be held sorted for a join
+    # One aggregate of both captures matches the frames: neither has to be held sorted for a join.  Hardly two frames of
+    # a capture share a key, so they are dealt out first: combining them before would only hold every key once more.
     never = F.lit(None).cast("double")
     both = seen(src, F.col("timestamp"), never).unionByName(seen(dst, never, F.col("timestamp")))
-    matched = both.groupBy(*keys).agg(F.min("_sent").alias("_sent"), F.min("_received").alias("_received"))
+    dealt = both.repartition(tasks_for(src, dst), *keys)
+    matched = dealt.groupBy(*keys).agg(F.min("_sent").alias("_sent"), F.min("_received").alias("_received"))
     matched = matched.where("_sent is not null and _received is not null").join(servers.select(*by, "server").distinct(), by)
     difference = F.col("_received") - F.col("_sent")
     outward = F.col("dst") == F.col("server")

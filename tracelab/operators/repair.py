@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracelab.functions.ordering import tasks_for
 from tracelab.operators.loss import MATCH_WINDOW, MIN_DATA_LEN
 
 BY = ("trace_id",)
@@ -36,7 +37,7 @@ def subflow_delivery(
     received = data(dst).join(offsets, by, "left").select(
         *columns, (F.col("timestamp") - F.coalesce("clock_offset", F.lit(0.0))).alias("time"), F.lit(False).alias("sent"))
     events = data(src).select(*columns, F.col("timestamp").alias("time"), F.lit(True).alias("sent")).unionByName(received)
-    events = events.repartition(*by, "dsn")  # every window and sum below is within a segment
+    events = events.repartition(tasks_for(src, dst), *by, "dsn")  # every window and sum below is within a segment
     segment = [*by, "dsn"]
 
     so_far = Window.partitionBy(*segment, "src").orderBy("time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
