@@ -267,6 +267,19 @@ def test_language_model_scores_equal_plain_ones(docs):
         assert got[i].score == (pytest.approx(sum(value) / len(value)) if value else None)
 
 
+def test_a_corpus_scored_against_itself_is_shuffled_once(spark, docs, monkeypatch):
+    # few common words and pairs, so that most are looked up by joins
+    monkeypatch.setattr(lm_scoring, "COMMON_WORDS", 5)
+    monkeypatch.setattr(lm_scoring, "COMMON_PAIRS", 3)
+    texts = docs(list(enumerate([None, "", " a\tb\x0bc\n"] + [" ".join(words(60, seed, 12)) for seed in range(8)] + ["w1 w2 w3 only here"])))
+    alone = lm_scoring.score(texts)
+    got, expected = result(alone), result(lm_scoring.score(texts, texts))
+    assert {i: r.n_words for i, r in got.items()} == {0: 0, 1: 0, 2: 3} | dict.fromkeys(range(3, 11), 60) | {11: 5}
+    assert all(r.score == (pytest.approx(expected[i].score) if r.n_words else None) for i, r in got.items())
+    plan = alone._jdf.queryExecution().executedPlan().toString()
+    assert any("ReusedExchange" in line and "REPARTITION_BY_COL" in line for line in plan.splitlines())
+
+
 def test_the_pipeline_keeps_clean_documents(spark, small_folder):
     import corpus_pipeline
 

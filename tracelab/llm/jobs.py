@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tracelab.llm import bpe, language_id, licenses, lm_scoring, near_duplicates, neighbours, packing, quality, top_products, toxicity
 from tracelab.llm.common import fold, labelled_sample, read_table
-from tracelab.session import checkpoint_root
 
 TOXIC_FROM = 0.7
 
@@ -70,9 +69,7 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Mean log score of every document's words under a model of all documents."""
-    checkpoint_root(spark)
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return lm_scoring.score(docs, docs)
+    return lm_scoring.score(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
 def best_products(spark: SparkSession, folder: str) -> DataFrame:
