@@ -1,5 +1,7 @@
 """Capture text parsing: every field validated, rejected lines quarantined."""
 
+import pytest
+
 from tracelab.sources import text_captures as tc
 
 # Lines made up for the test, including deliberately malformed ones.
@@ -56,3 +58,39 @@ def test_quarantine_and_summary_cover_every_line(spark):
     s = summary["run/a/sender.tsv"]
     assert (s.kind, s.lines, s.parsed, s.blank, s.comment, s.malformed) == ("frames", 10, 3, 1, 1, 5)
     assert summary["run/b/itg.log"].blank == 1 and summary["run/d/notes.txt"].kind is None
+
+
+# Number tokens made up for the test, at and beyond the limits of their types.
+@pytest.mark.parametrize("field, token, value", [
+    (8, "2147483647", 2147483647), (8, "+002147483647", 2147483647), (8, "-2147483648", -2147483648),
+    (8, "2147483648", "rejected"), (8, "-2147483649", "rejected"), (8, "1.0", "rejected"), (8, " 1", "rejected"),
+    (10, "9223372036854775807", 2**63 - 1), (10, "-9223372036854775808", -2**63), (10, "9223372036854775808", "rejected"),
+    (10, "-9223372036854775809", "rejected"), (10, "NULL", None), (10, "", None), (10, "NULL ", "rejected"),
+    (1, "5.", 5.0), (1, "-.5e1", -5.0), (1, "e1", "rejected"), (1, "NaN", "rejected"),
+    (2, "", ""), (2, "NULL", "rejected"), (2, "NULLA", "NULLA"), (4, "NULL", None), (3, "", "rejected"),
+])
+def test_a_field_is_accepted_exactly_if_its_type_holds_it(spark, field, token, value):
+    tokens = GOOD.split("\t")
+    tokens[field] = token
+    lines = spark.createDataFrame([("run/a/sender.tsv", 1, "\t".join(tokens))], "file string, line_no long, line string")
+    got = [r[tc.FRAME_FIELDS[field][0]] for r in tc.ingest_frames(lines).collect()]
+    assert got == ([] if value == "rejected" else [value])
+    assert tc.malformed_lines(lines).count() == (value == "rejected")
+
+
+def test_lines_without_text_are_quarantined_and_lines_without_file_are_not(spark):
+    lines = spark.createDataFrame([("run/a/sender.tsv", 1, None), ("run/b/itg.log", None, None), (None, 3, GOOD)],
+                                  "file string, line_no long, line string")
+    assert sorted(r.file for r in tc.malformed_lines(lines).collect()) == ["run/a/sender.tsv", "run/b/itg.log"]
+    assert tc.ingest_frames(lines).count() == 0
+
+
+def test_lines_are_validated_in_one_scan_without_splitting_them(spark, tmp_path, capsys):
+    _lines(spark).write.parquet(str(tmp_path / "lines"))
+    lines = spark.read.parquet(str(tmp_path / "lines"))
+    tc.malformed_lines(lines).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "split(" not in plan
+    tc.ingest_frames(lines).explain()
+    filters = [line for line in capsys.readouterr().out.splitlines() if "Filter (" in line]
+    assert filters and not any("split(" in line for line in filters)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelab.functions.ordering import rank_within
-from tracelab.functions.text import field_value, strip_blanks
+from tracelab.functions.text import NULL_TOKEN, NUMBERS, field_value, strip_blanks
 
 # Field layouts of the three capture formats, in file order.
 FRAME_FIELDS = [
@@ -59,63 +59,52 @@ def read_capture_files(spark: SparkSession, path: str) -> DataFrame:
     return ranked.select("file", "line_no", "line")
 
 
-def _tab_fields(line: Column) -> Column:
-    return F.split(F.regexp_replace(line, r"\r\z", ""), "\t", -1)
+def _tab_line(fields) -> str:
+    """Pattern of the well-formed lines of a tab-separated format."""
+    parts = []
+    for name, typ in fields:
+        if typ == "string":  # never the last field
+            parts.append(rf"(?!{NULL_TOKEN}\t)[^\t]*" if name in REQUIRED else r"[^\t]*")
+        else:
+            parts.append(NUMBERS[typ] if name in REQUIRED else f"(?:{NULL_TOKEN}|{NUMBERS[typ]})?")
+    return "^" + r"\t".join(parts) + r"\r?\z"
 
 
-def _parsed_fields(tokens: Column, fields, strict_nulls: bool) -> tuple[list[Column], Column]:
-    """Parsed field columns and the well-formed flag of one split line."""
-    cols = []
-    ok_all = F.size(tokens) == len(fields)
-    for i, (name, typ) in enumerate(fields):
-        tok = F.get(tokens, i)  # null past the end, so short lines never raise
-        if strict_nulls:
-            # every field must be present: NULL and empty tokens are malformed
-            if typ == "string":
-                value, ok = tok, tok != "NULL"
-            else:
-                value, ok = field_value(tok, typ, empty_is_null=False)
-            ok = ok & value.isNotNull()
-        else:
-            value, ok = field_value(tok, typ)
-        cols.append(value.alias(name))
-        ok_all = ok_all & F.coalesce(ok, F.lit(False))
-    return cols, F.coalesce(ok_all, F.lit(False))
+# The well-formed lines of each format. One match validates a line in the filter of
+# a scan, where a check of each field would split the line again for every field.
+FRAME_LINE = _tab_line(FRAME_FIELDS)
+TAP_LINE = _tab_line(TAP_FIELDS)
+GENERATOR_LINE = r"^\s*" + r"\s+".join(NUMBERS[typ] for _, typ in GENERATOR_FIELDS) + r"\s*\z"
 
 
-def _frame_ok(tokens: Column, fields) -> tuple[list[Column], Column]:
-    cols, ok = _parsed_fields(tokens, fields, strict_nulls=False)
-    by_name = {c: v for c, v in zip([n for n, _ in fields], cols)}
-    required = F.lit(True)
-    for name in REQUIRED:
-        required = required & by_name[name].isNotNull()
-    return cols, ok & F.coalesce(required, F.lit(False))
+def _well_formed(pattern: str) -> Column:
+    return F.coalesce(F.col("line").rlike(pattern), F.lit(False))
 
 
-def _generator_tokens(line: Column) -> Column:
-    return F.split(strip_blanks(line), r"\s+", -1)
+def _with_fields(lines: DataFrame, tokens: Column, fields, pattern: str, empty_is_null: bool = True) -> DataFrame:
+    # a token past the end of a short line is null
+    values = [field_value(F.get(tokens, i), typ, empty_is_null).alias(name) for i, (name, typ) in enumerate(fields)]
+    return lines.select("*", *values, _well_formed(pattern).alias("_ok"))
 
 
-def _with_fields(lines: DataFrame, cols: list[Column], ok: Column) -> DataFrame:
-    return lines.select("*", *cols, ok.alias("_ok"))
+def _tab_fields(line: Column) -> Column:
+    return F.split(F.regexp_replace(line, r"\r\z", ""), "\t", -1)
 
 
 def parse_frame_lines(lines: DataFrame) -> DataFrame:
     """Sender/receiver capture lines with parsed fields and ``_ok`` (well-formed)."""
-    cols, ok = _frame_ok(_tab_fields(F.col("line")), FRAME_FIELDS)
-    return _with_fields(lines, cols, ok)
+    return _with_fields(lines, _tab_fields(F.col("line")), FRAME_FIELDS, FRAME_LINE)
 
 
 def parse_tap_lines(lines: DataFrame) -> DataFrame:
     """Tap capture lines with parsed fields and ``_ok``."""
-    cols, ok = _frame_ok(_tab_fields(F.col("line")), TAP_FIELDS)
-    return _with_fields(lines, cols, ok)
+    return _with_fields(lines, _tab_fields(F.col("line")), TAP_FIELDS, TAP_LINE)
 
 
 def parse_generator_lines(lines: DataFrame) -> DataFrame:
     """Generator log lines, blanks trimmed and collapsed, with parsed fields and ``_ok``."""
-    cols, ok = _parsed_fields(_generator_tokens(F.col("line")), GENERATOR_FIELDS, strict_nulls=True)
-    return _with_fields(lines, cols, ok)
+    tokens = F.split(strip_blanks(F.col("line")), r"\s+", -1)
+    return _with_fields(lines, tokens, GENERATOR_FIELDS, GENERATOR_LINE, empty_is_null=False)
 
 
 def _accepted(parsed: DataFrame, fields) -> DataFrame:
@@ -147,38 +136,20 @@ def ingest_generator(lines: DataFrame) -> DataFrame:
     return _accepted(parse_generator_lines(own), GENERATOR_FIELDS)
 
 
-def _kind() -> Column:
-    return (
-        F.when(_suffix([SENDER_SUFFIX, RECEIVER_SUFFIX]), F.lit("frames"))
-        .when(_suffix([TAP_SUFFIX]), F.lit("tap"))
-        .when(_suffix([GENERATOR_SUFFIX]), F.lit("generator"))
-    )
-
-
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every line with ``kind`` of its file and ``accepted`` by the job owning that kind.
-
-    Each format's lines go through that format's parser only (a union of one
-    branch per format), which keeps the generated code of every stage small.
-    """
-    base = lines.select("file", "line_no", "line")
-    tab = _tab_fields(F.col("line"))
-    _, frame_ok = _frame_ok(tab, FRAME_FIELDS)
-    _, tap_ok = _frame_ok(tab, TAP_FIELDS)
-    _, gen_ok = _parsed_fields(_generator_tokens(F.col("line")), GENERATOR_FIELDS, strict_nulls=True)
-    branches = [
-        (_suffix([SENDER_SUFFIX, RECEIVER_SUFFIX]), "frames", frame_ok),
-        (_suffix([TAP_SUFFIX]), "tap", tap_ok),
-        (_suffix([GENERATOR_SUFFIX]), "generator", gen_ok),
-    ]
-    known = F.lit(False)
-    out = None
-    for cond, kind, ok in branches:
-        part = base.where(cond & ~known).select("*", F.lit(kind).alias("kind"), ok.alias("accepted"))
-        out = part if out is None else out.unionByName(part)
-        known = known | cond
-    other = base.where(~known).select("*", F.lit(None).cast("string").alias("kind"), F.lit(False).alias("accepted"))
-    return out.unionByName(other)
+    """Every line with ``kind`` of its file and ``accepted`` by the job owning that kind, in one pass."""
+    frames, tap, generator = _suffix([SENDER_SUFFIX, RECEIVER_SUFFIX]), _suffix([TAP_SUFFIX]), _suffix([GENERATOR_SUFFIX])
+    accepted = (
+        F.when(frames, _well_formed(FRAME_LINE))
+        .when(tap, _well_formed(TAP_LINE))
+        .when(generator, _well_formed(GENERATOR_LINE))
+        .otherwise(False)
+    )
+    return lines.where(F.col("file").isNotNull()).select(
+        "file", "line_no", "line",
+        F.when(frames, "frames").when(tap, "tap").when(generator, "generator").alias("kind"),
+        accepted.alias("accepted"),
+    )
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
