@@ -3,7 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tracelab.operators import tap
+from tracelab.operators import distribution, tap
 from tracelab.plans import text_jobs
 from tracelab.sinks import tables as sinks
 from tracelab.sources import tables, text_captures
@@ -53,3 +53,15 @@ def test_text_jobs_store_what_they_reject_and_return(spark, small_folder, tmp_pa
         rows = getattr(text_jobs, job)(spark, small_folder)
         assert rows.count() == spark.read.parquet(os.path.join(tmp_path, job, table)).count() > 0
         assert spark.read.parquet(os.path.join(tmp_path, job, "quarantine")).count() > 0
+
+
+def test_the_latency_report_matches_segments_once(spark, small_folder, tmp_path, monkeypatch, capsys):
+    taken, cdf, quantiles = [], distribution.cdf, distribution.mean_quantiles
+    monkeypatch.setattr(distribution, "cdf", lambda rows, *a, **b: taken.append(rows) or cdf(rows, *a, **b))
+    monkeypatch.setattr(distribution, "mean_quantiles", lambda rows, *a, **b: taken.append(rows) or quantiles(rows, *a, **b))
+    text_jobs.text_latency_report_to(spark, tables.capture_lines(spark, small_folder), str(tmp_path))
+    capsys.readouterr()
+    for latency in taken:
+        latency.explain()
+    plans = capsys.readouterr().out
+    assert len(taken) == 2 and plans.count("Scan") == 2 and "Join" not in plans

Latency report from text (text_latency_report): match the segments once

Symptom: text_latency_report parsed both captures and joined them again for each of its outputs: the latency table, the mean and tail text and the CDF points.
Evidence: its plans held 21 sort-merge joins and 70 exchanges, and it read 3.35 million rows of a table of 0.18 million.
Fix: the latency rows are written to the checkpoint folder once, and every output is computed from them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2471 -> 304 s, shuffle 0.14 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.17 GB, longest task 40 -> 6 s, peak JVM execution memory of a task 185 -> 117 MB; at 6 GB of input CPU 12981 -> 733 s, shuffle 0.84 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 1.03 GB, longest task 139 -> 16 s, peak JVM execution memory of a task 202 -> 151 MB; with hot keys, at 1 GB of input CPU 2283 -> 321 s, shuffle 0.14 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.17 GB, longest task 36 -> 7 s, peak JVM execution memory of a task 185 -> 117 MB.

@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracelab.functions.ordering import materialize
 from tracelab.operators import distribution as dist
 from tracelab.operators import journey as jr
 from tracelab.operators import latency as lat
@@ -55,7 +56,7 @@ def text_latency_report_to(spark: SparkSession, lines: DataFrame, out: str) -> D
     """Per run: latency CDF points (returned and written), latency table and mean/tail text."""
     snd, rcv = tc.paired_runs(lines)
     tc.malformed_lines(lines).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
-    latency = lat.latency_multipath(snd, rcv, by=["run"])
+    latency = materialize(lat.latency_multipath(snd, rcv, by=["run"]))  # every output below reads it
     sinks.save_table(latency, os.path.join(out, "latency"), order=["run", "dsn"])
     sinks.save_mean_quantiles(dist.mean_quantiles(latency, by=["run"]), os.path.join(out, "mean_quantiles"),
                               by=["run"])
