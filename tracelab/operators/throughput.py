@@ -20,13 +20,15 @@ MICROS = 1_000_000
 
 
 def _kept_receptions(
-    journey_df: DataFrame, start: float, end: float, by: list[str], destination: str | None
+    journey_df: DataFrame, start: float, end: float, by: list[str], destination: str | None, starts: DataFrame | None = None
 ) -> DataFrame:
     """Received rows with t0, relative time, integer microseconds and title, in [start, end]."""
     rows = journey_df.select(
         *by, "jobid", "tasknum", "framelen", "dst", "src_timestamp", "dst_timestamp", "dst_framenumber")
-    rows = materialize(rows)  # read for the start of the trace and for the receptions
-    rx = received_with_rxnum(rows, by).join(trace_start(rows, by), by)
+    if starts is None:
+        rows = materialize(rows)  # read for the start of the trace and for the receptions
+        starts = trace_start(rows, by)
+    rx = received_with_rxnum(rows, by).join(starts, by)
     rx = rx.where(
         (F.col("dst_timestamp") >= F.col("t0") + start) & (F.col("dst_timestamp") <= F.col("t0") + end)
     )
@@ -121,6 +123,7 @@ def rolling_throughput(
     by: Sequence[str] = BY,
     destination: str | None = None,
     fill: bool = False,
+    starts: DataFrame | None = None,
 ) -> DataFrame:
     """Sliding-window goodput and redundant throughput: by..., title, x, y, pktcount.
 
@@ -129,11 +132,13 @@ def rolling_throughput(
     summed once, in panes that every window is made of; only the panes are
     copied to their windows.  With ``fill``, every window start from 0 to the
     pair's last busy window gets a row for both titles, empty ones with zeros.
+    With ``starts``, the ``trace_start`` of the journey, the journey is read only
+    once and not stored for it.
     """
     by = list(by)
     if window < 1e-6 or slide < 1e-6:
         raise ValueError("window and slide must be at least one microsecond")
-    rows = _kept_receptions(journey_df, start, end, by, destination)
+    rows = _kept_receptions(journey_df, start, end, by, destination, starts)
     w_us = int(round(window * MICROS))
     s_us = int(round(slide * MICROS))
     pane = math.gcd(w_us, s_us)
