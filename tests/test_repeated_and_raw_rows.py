@@ -4,6 +4,7 @@ import os
 from pyspark.sql import functions as F
 
 from tracelab.operators import distribution, tap
+from tracelab.operators import journey as journeys
 from tracelab.plans import text_jobs
 from tracelab.sinks import tables as sinks
 from tracelab.sources import tables, text_captures
@@ -65,3 +66,22 @@ def test_the_latency_report_matches_segments_once(spark, small_folder, tmp_path,
         latency.explain()
     plans = capsys.readouterr().out
     assert len(taken) == 2 and plans.count("Scan") == 2 and "Join" not in plans
+
+
+def test_the_throughput_job_parses_each_capture_once(spark, small_folder, monkeypatch, capsys):
+    taken, journey = [], journeys.journey
+    monkeypatch.setattr(journeys, "journey", lambda *sides, **b: taken.extend(sides) or journey(*sides, **b))
+    text_jobs.text_rolling_throughput(spark, small_folder)
+    capsys.readouterr()
+    for frames in taken:
+        frames.explain()
+    plans = capsys.readouterr().out
+    assert len(taken) == 2 and plans.count("FileScan") == 2 and "split(" not in plans and "Join" not in plans
+
+
+def test_runs_are_complete_with_a_line_in_both_files_even_a_malformed_one(spark):
+    # Lines made up for the test; none is well-formed.
+    lines = [("a/sender.tsv", 1, "x"), ("a/receiver.tsv", 1, None), ("b/sender.tsv", 1, "x"), ("b/itg.log", 1, "x"),
+             ("c/receiver.tsv", 1, "x"), ("c/receiver.tsv", 1, "x"), ("sender.tsv", 1, "x"), ("receiver.tsv", 1, "x"), (None, 1, "x")]
+    lines = spark.createDataFrame(lines, "file string, line_no long, line string")
+    assert sorted(r.run for r in text_captures.complete_runs(lines).collect()) == ["", "a"]

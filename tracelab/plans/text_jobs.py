Throughput from text (text_rolling_throughput): parse each capture once

Symptom: text_rolling_throughput parsed the sender's capture text three times, and split every line again for each filter on its fields. Frames were also shuffled by run to find the runs that have both captures.
Evidence: the stages that scan the text took most of the CPU time. The job read 1.81 million rows of a table of 0.24 million, with 20 exchanges and 5 sort-merge joins in its plans.
Fix: the runs with both captures and the typed frames are stored once, and the journey reads those tables. The throughput series reads the stored journey directly instead of a copy.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2096 -> 483 s, shuffle 0.19 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.23 GB, longest task 47 -> 6 s, peak JVM execution memory of a task 139 -> 103 MB; at 6 GB of input CPU 10125 -> 930 s, shuffle 1.17 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 1.33 GB, longest task 208 -> 12 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 2032 -> 566 s, shuffle 0.19 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.23 GB, longest task 47 -> 5 s, peak JVM execution memory of a task 139 -> 103 MB.

@@ -94,11 +94,16 @@ def text_loss_report(spark: SparkSession, folder: str) -> DataFrame:
 def text_rolling_throughput(spark: SparkSession, folder: str) -> DataFrame:
     """Whole throughput job from raw capture text: sliding-window throughput per run.
 
-    Stores the journey in ``journey`` and computes the series in ``throughput`` from it.
+    Stores the typed frames in ``sent`` and ``received``, the journey in ``journey``
+    and computes the series in ``throughput`` from it.
     """
     lines, out = _start(spark, folder, "text_rolling_throughput")
-    journey = _stored(jr.journey(*tc.paired_runs(lines), by=["run"]), os.path.join(out, "journey"))
-    return _stored(tp.rolling_throughput(journey, 1.0, 0.1, 0.0, 600.0, by=["run"]), os.path.join(out, "throughput"))
+    snd, rcv = tc.paired_runs(lines, _stored(tc.complete_runs(lines), os.path.join(out, "runs")))
+    # the journey reads and filters the frames several times, and would parse the text each time
+    snd, rcv = _stored(snd, os.path.join(out, "sent")), _stored(rcv, os.path.join(out, "received"))
+    journey = _stored(jr.journey(snd, rcv, by=["run"]), os.path.join(out, "journey"))
+    series = tp.rolling_throughput(journey, 1.0, 0.1, 0.0, 600.0, by=["run"], starts=jr.trace_start(journey, ["run"]))
+    return _stored(series, os.path.join(out, "throughput"))
 
 
 def tap_text_inflight(spark: SparkSession, folder: str) -> DataFrame:

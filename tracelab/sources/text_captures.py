@@ -179,14 +179,23 @@ def run_of(file_col: str = "file") -> Column:
     return F.regexp_extract(F.col(file_col), r"^(.*)/[^/]*$", 1)
 
 
-def paired_runs(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Sender and receiver frames of runs that have both files, keyed by ``run``."""
+def complete_runs(lines: DataFrame) -> DataFrame:
+    """The runs that have both a sender and a receiver file, one row each."""
+    sides = lines.groupBy(run_of().alias("run")).agg(
+        F.bool_or(F.col("file").endswith(SENDER_SUFFIX)).alias("sent"),
+        F.bool_or(F.col("file").endswith(RECEIVER_SUFFIX)).alias("received"))
+    return sides.where("sent and received").select("run")
+
+
+def paired_runs(lines: DataFrame, runs: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Sender and receiver frames of runs that have both files, keyed by ``run``.
+
+    ``runs`` are the ``complete_runs`` of the lines, if the caller has stored them.
+    """
+    both = complete_runs(lines) if runs is None else runs
     frames = ingest_frames(lines).withColumn("run", run_of())
     snd = frames.where(F.col("file").endswith(SENDER_SUFFIX))
     rcv = frames.where(F.col("file").endswith(RECEIVER_SUFFIX))
-    runs_s = lines.where(F.col("file").endswith(SENDER_SUFFIX)).select(run_of().alias("run")).distinct()
-    runs_r = lines.where(F.col("file").endswith(RECEIVER_SUFFIX)).select(run_of().alias("run")).distinct()
-    both = runs_s.join(runs_r, "run", "inner")
     snd = snd.join(both, "run", "left_semi").drop("file", "line_no")
     rcv = rcv.join(both, "run", "left_semi").drop("file", "line_no")
     return snd, rcv
