@@ -41,3 +41,41 @@ def test_a_stored_journey_is_read_once_where_its_start_is_known(spark, tmp_path,
         rows.explain()
         assert capsys.readouterr().out.count("FileScan") == 1
         assert _sorted(rows) == _sorted(derive(journey)) != []
+
+
+FRAMES = ("trace_id long, framenumber long, timestamp double, src string, srcport int, dst string, dstport int, "
+          "proto int, framelen int, tcpseq long, tcpack long, dsn long, dack long")
+
+
+def _frame(trace, number, time, dst, dsn):
+    return trace, number, time, "a", 1, dst, 2, 6, 10, 7, 8, dsn, 9
+
+
+# Frames made up for the test: a segment sent again, an exact repeated row, sends without destination, time or trace.
+SENT = [
+    _frame(1, 1, 5.0, "b", 100), _frame(1, 2, 6.0, "b", 200), _frame(1, 3, 7.0, "b", 100), _frame(1, 3, 7.0, "b", 100),
+    _frame(1, 4, 4.0, None, 300), _frame(1, 5, 8.0, None, 100), _frame(1, 6, None, "b", 400),
+    _frame(None, 1, 3.0, "b", 100), _frame(None, 2, 2.0, "c", 200), _frame(2, 1, 1.0, "b", None), _frame(3, 1, 1.0, None, 100),
+]
+RECEIVED = [_frame(1, 1, 5.5, "b", 100), _frame(1, 2, 6.5, "b", 200), _frame(None, 1, 3.5, "b", 100), _frame(1, 3, 9.0, None, 300)]
+
+
+def test_numbers_of_sends_without_destination_time_or_trace(spark):
+    journey = jr.journey(spark.createDataFrame(SENT, FRAMES), spark.createDataFrame(RECEIVED, FRAMES))
+    assert _sorted(journey.select("trace_id", "src_framenumber", "jobid", "taskid", "tasknum", "dst_framenumber")) == sorted([
+        (1, 4, None, 1, 1, None), (1, 5, None, 2, 2, None),
+        (1, 6, 1, 1, 3, None),
+        (1, 1, 2, 1, 4, 1), (1, 3, 2, 2, 5, 1), (1, 3, 2, 3, 6, 1),
+        (1, 2, 3, 1, 7, 2),
+        (None, 2, None, 1, 1, None), (None, 1, None, 2, 2, None),
+        (3, 1, None, 1, 1, None),
+    ], key=repr)
+
+
+def test_transmissions_are_read_once_to_number_and_match_them(spark, tmp_path, capsys):
+    for name, rows in (("sent", SENT), ("received", RECEIVED)):
+        spark.createDataFrame(rows, FRAMES).write.parquet(str(tmp_path / name))
+    journey = jr.journey(spark.read.parquet(str(tmp_path / "sent")), spark.read.parquet(str(tmp_path / "received")))
+    capsys.readouterr()
+    journey.explain()
+    assert capsys.readouterr().out.count("FileScan") == 2
